@@ -107,8 +107,11 @@ STG_SALES_COLUMNS = (
 )
 
 
-def stg_sales(raw: DataFrame) -> DataFrame:
-    """Fill a missing sale time with the sentinel and flag it; the landing file is not carried."""
+def stg_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fill a missing sale time with the sentinel and flag it; the landing file is not carried.
+
+    ``keep`` names further raw columns to carry after the staged ones.
+    """
     return raw.select(
         "SalesID",
         "SalesPersonID",
@@ -120,6 +123,7 @@ def stg_sales(raw: DataFrame) -> DataFrame:
         fill_sentinel("SalesDate").alias("SalesDate"),
         null_status("SalesDate").alias("SalesDate_Status"),
         "TransactionNumber",
+        *keep,
     )
 
 
