@@ -86,43 +86,46 @@ def start_fact_append(
 # ----------------------------------------------------------------- daily revenue
 
 
-def _daily_revenue_batch(partials_path: str, days_path: str):
+def _publish_days(invoices_path: str, days_path: str):
     """foreachBatch step of the per-day revenue table.
 
-    The batch's fact rows are reduced to partial sums per (day, invoice) and
-    written to the partials table partitioned by (sale_date, batch_id),
-    overwriting only that batch's partitions, so a retried batch replaces
-    its own partials. Then only the days touched by the batch are
-    re-aggregated from all their partials and their partitions of the
-    published day table are overwritten.
+    The batch holds the updated totals of every (day, invoice) touched by
+    the batch, read from the checkpointed state store. They replace those
+    invoices in the invoice snapshot; then only the touched days are
+    re-aggregated and their partitions of the published day table
+    overwritten. A retried batch gets the same totals and rewrites the same
+    partitions.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partial = (
-            batch.filter(F.col("SalesDate_Status") == "Valid")
-            .groupBy(F.col("SalesDate").cast("date").alias("sale_date"), "TransactionNumber")
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum("NetRevenue").cast(REVENUE).alias("revenue"))
-            .withColumn("batch_id", F.lit(batch_id))
-            .persist()
-        )
+        updated = batch.persist()
         try:
-            days = [r.sale_date for r in partial.select("sale_date").distinct().collect()]
+            days = [r.sale_date for r in updated.select("sale_date").distinct().collect()]
             if not days:
                 return
-            (
-                partial.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("sale_date", "batch_id")
-                .parquet(partials_path)
-            )
+            try:
+                stored = spark.read.parquet(invoices_path).filter(F.col("sale_date").isin(days))
+                keys = updated.select(F.col("sale_date").alias("_d"), F.col("TransactionNumber").alias("_t"))
+                kept = stored.join(
+                    keys,
+                    (stored["sale_date"] == keys["_d"]) & stored["TransactionNumber"].eqNullSafe(keys["_t"]),
+                    "left_anti",
+                )
+                snapshot = kept.unionByName(updated)
+            except Exception:
+                snapshot = updated
+            # Cut the lineage to the stored snapshot before overwriting its partitions.
+            snapshot = snapshot.checkpoint(eager=True)
         finally:
-            partial.unpersist()
-        touched = spark.read.parquet(partials_path).filter(F.col("sale_date").isin(days))
-        per_invoice = touched.groupBy("sale_date", "TransactionNumber").agg(
-            F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")
+            updated.unpersist()
+        (
+            snapshot.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("sale_date")
+            .parquet(invoices_path)
         )
-        per_day = per_invoice.groupBy("sale_date").agg(
+        per_day = snapshot.groupBy("sale_date").agg(
             F.sum("lines").cast("bigint").alias("lines"),
             F.sum("revenue").cast(REVENUE).alias("revenue"),
             F.count("TransactionNumber").cast("bigint").alias("invoices"),
@@ -143,17 +146,26 @@ def start_daily_revenue(
     customers: DataFrame,
     products: DataFrame,
     employees: DataFrame,
-    partials_path: str,
+    invoices_path: str,
     days_path: str,
     checkpoint: str,
     max_files_per_trigger=None,
 ):
-    """Start maintaining lines, revenue and invoices per sale day as sales files stream in."""
+    """Start maintaining lines, revenue and invoices per sale day as sales files stream in.
+
+    The running totals per (day, invoice) live in the streaming state store
+    (kept in the checkpoint); late lines update their day however late.
+    """
     staged = stg_sales(sales_stream(spark, landing, max_files_per_trigger))
     fact = fact_with_matches(staged, customers, products, employees)
+    totals = (
+        fact.filter(F.col("SalesDate_Status") == "Valid")
+        .groupBy(F.col("SalesDate").cast("date").alias("sale_date"), "TransactionNumber")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("lines"), F.sum("NetRevenue").cast(REVENUE).alias("revenue"))
+    )
     return (
-        fact.select("SalesDate", "SalesDate_Status", "TransactionNumber", "NetRevenue")
-        .writeStream.foreachBatch(_daily_revenue_batch(partials_path, days_path))
+        totals.writeStream.outputMode("update")
+        .foreachBatch(_publish_days(invoices_path, days_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
