@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for product pair affinity."""
+"""Expected-result SQL (DuckDB dialect) for product pair affinity."""
 
 PRODUCT_PAIR_AFFINITY_SQL = """
 WITH items AS (

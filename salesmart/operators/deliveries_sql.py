@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the delivery-history operators."""
+"""Expected-result SQL (DuckDB dialect) for the delivery-history operators."""
 
 from __future__ import annotations
 

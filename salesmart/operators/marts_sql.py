@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staging models, locations, dimensions and fact.
+"""Expected-result SQL (DuckDB dialect) for the staging models, locations, dimensions and fact.
 
 Each constant states what the model returns, over views named after the raw
 tables. Tests run them in DuckDB and compare with the Spark result. The

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports over the sales fact."""
+"""Expected-result SQL (DuckDB dialect) for the reports over the sales fact."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the daily jobs."""
+"""Expected-result SQL (DuckDB dialect) for the daily jobs."""
 
 from salesmart.operators.marts_sql import FCT_SALES_SQL, MART_CTES
 

@@ -1,4 +1,4 @@
-"""Data checks against their reference SQL, on the odd-rows copy where most checks fail."""
+"""Data checks against their expected-result SQL, on the odd-rows copy where most checks fail."""
 
 import pytest
 from pyspark.sql import functions as F

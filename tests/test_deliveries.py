@@ -1,4 +1,4 @@
-"""Delivery-history operators against reference SQL and small hand-built cases."""
+"""Delivery-history operators against expected-result SQL and small hand-built cases."""
 
 import datetime as dt
 import decimal

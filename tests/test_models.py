@@ -1,4 +1,4 @@
-"""Staging, locations, dimensions and the fact against their reference SQL."""
+"""Staging, locations, dimensions and the fact against their expected-result SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Reports over the fact against their reference SQL, on sf0.001 and on the odd-rows copy."""
+"""Reports over the fact against their expected-result SQL, on sf0.001 and on the odd-rows copy."""
 
 import pytest
 
