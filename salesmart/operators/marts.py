@@ -1,11 +1,13 @@
 """Marts: locations, the three dimensions and the wide sales fact.
 
 All joins are single-column equi-joins written in the model order, with the
-sales lines always on the streamed (left) side. No strategy is forced:
-Spark broadcasts a dimension when its estimated size is under
-``spark.sql.autoBroadcastJoinThreshold`` (and AQE re-checks that on real
-shuffle sizes), and otherwise runs a sort-merge join whose skewed partitions
-(a hot product, the walk-in customer, NULL keys) AQE splits.
+sales lines always on the streamed (left) side. Spark's static estimate of a
+dimension built from a join is the product of its inputs' sizes, so it
+would never broadcast one; instead each dimension side is measured (bytes
+of its projected columns) and broadcast only when that measured size is
+under ``max_broadcast_bytes``. A larger dimension is joined by sort-merge,
+where AQE's skew handling splits the partitions of hot keys (a product with
+a tenth of all lines, the walk-in customer, NULL keys).
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.functions import full_name, gross_revenue, net_revenue, period_start
 from salesmart.operators.staging import resolve_as_of, stage_all
@@ -53,6 +56,30 @@ FACT_COLUMNS = (
     "SalesPersonHireDate",
 )
 
+# Largest measured dimension side (bytes) that the fact joins by broadcast.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of ``df``'s values: text by its UTF-8 length, every other value as 8 bytes, plus row overhead."""
+    parts = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)))
+        else:
+            parts.append(F.lit(8))
+    row = sum(parts[1:], parts[0]) + F.lit(16) if parts else F.lit(16)
+    total = df.agg(F.sum(row.cast("long")).alias("b")).first()["b"]
+    return int(total or 0)
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its measured size is at most ``max_bytes``; else unchanged."""
+    if max_bytes <= 0:
+        return df
+    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
+
+
 # Marker columns that are NULL exactly when a fact row found no dimension row.
 MATCH_COLUMNS = {"customer": "_customer_found", "product": "_product_found", "salesperson": "_salesperson_found"}
 
@@ -151,16 +178,19 @@ def fact_with_matches(
     products: DataFrame,
     employees: DataFrame,
     extra_sales_columns: tuple[str, ...] = (),
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The sales fact plus one marker per dimension that is NULL when no row matched.
 
     The markers let the relationship checks run on the fact in the same pass
     instead of joining the fact to each dimension a second time.
     ``extra_sales_columns`` carries further staged-sales columns through.
+    Each dimension side is broadcast only if its measured size is at most
+    ``max_broadcast_bytes`` (0 turns broadcasting off).
     """
-    c = _customer_side(customers)
-    p = _product_side(products)
-    e = _employee_side(employees)
+    c = broadcast_if_small(_customer_side(customers), max_broadcast_bytes)
+    p = broadcast_if_small(_product_side(products), max_broadcast_bytes)
+    e = broadcast_if_small(_employee_side(employees), max_broadcast_bytes)
     s = stg_sales
     joined = (
         s.join(c, s["CustomerID"] == c["_customer_key"], "left")
