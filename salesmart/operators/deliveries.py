@@ -143,8 +143,20 @@ def latest_versions(
     return picked.select(*[F.col("_row." + c).alias(c) for c in cols])
 
 
-def upsert_by_key(current: DataFrame, changes: DataFrame, key: str = "SalesID") -> DataFrame:
-    """Rows of ``current`` whose key is not in ``changes``, plus every row of ``changes`` (NULL-safe keys)."""
+class DuplicateChangeKeyError(RuntimeError):
+    """A change set holds two rows for one key."""
+
+
+def upsert_by_key(current: DataFrame, changes: DataFrame, key: str = "SalesID", check: bool = True) -> DataFrame:
+    """Rows of ``current`` whose key is not in ``changes``, plus every row of ``changes`` (NULL-safe keys).
+
+    With ``check``, a key found twice in ``changes`` fails the job, since it
+    would be ambiguous which row replaces the current one.
+    """
+    if check:
+        dup = changes.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).limit(1).collect()
+        if dup:
+            raise DuplicateChangeKeyError(f"{key} {dup[0][key]} appears more than once in the changes")
     change_keys = changes.select(F.col(key).alias("_change_key"))
     kept = current.join(change_keys, current[key].eqNullSafe(change_keys["_change_key"]), "left_anti")
     return kept.unionByName(changes)

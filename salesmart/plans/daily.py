@@ -106,11 +106,16 @@ def fact_incremental_merge(
     ``daily_days`` arrival days; those are then merged one day at a time,
     in order, writing the store after each day, as the daily run does.
     """
-    store = out_dir or new_work_dir(spark, "fact_incremental_merge")
+    root = out_dir or new_work_dir(spark, "fact_incremental_merge")
+    store = f"{root.rstrip('/')}/fct_sales"
     m = models(spark, raw_dir, as_of)
     raw_sales = raw_tables(spark, raw_dir)["sales_records"]
     days = incremental.arrival_days(raw_sales)
-    dims = (m["dim_customers"], m["dim_products"], m["dim_employees"])
+    # The dimensions as they are now, written once and read by every day's merge.
+    dims = []
+    for name in ("dim_customers", "dim_products", "dim_employees"):
+        publish_table(m[name], f"{root.rstrip('/')}/{name}")
+        dims.append(read_published(spark, f"{root.rstrip('/')}/{name}"))
     split = max(len(days) - daily_days, 0)
     if split:
         incremental.catch_up(raw_sales, *dims, store, until=days[split - 1])

@@ -101,3 +101,13 @@ def test_prices_at_sale_before_first_version_takes_earliest(spark):
     )
     got = {r.SalesID: r.unit_price for r in deliveries.prices_at_sale(sales, products).collect()}
     assert got == {1: decimal.Decimal("2.0000"), 2: decimal.Decimal("4.0000"), 3: decimal.Decimal("2.0000"), 4: None}
+
+
+def test_upsert_rejects_duplicate_change_keys(spark):
+    cur = spark.createDataFrame([(1, "a"), (2, "b")], "SalesID bigint, v string")
+    chg = spark.createDataFrame([(2, "c"), (2, "d")], "SalesID bigint, v string")
+    with pytest.raises(deliveries.DuplicateChangeKeyError):
+        deliveries.upsert_by_key(cur, chg)
+    ok = spark.createDataFrame([(2, "c"), (None, "n")], "SalesID bigint, v string")
+    got = sorted((r.SalesID or 0, r.v) for r in deliveries.upsert_by_key(cur, ok).collect())
+    assert got == [(0, "n"), (1, "a"), (2, "c")]
