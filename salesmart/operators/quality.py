@@ -257,45 +257,57 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def _row_level_counts(df: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame:
-    """One aggregate over ``df`` counting the failures of every row-level check, unpivoted to rows."""
-    aggs = []
-    for i, chk in enumerate(checks):
-        if chk.kind == NOT_NULL:
-            cond = F.col(chk.column).isNull()
-        elif chk.kind == NON_NEGATIVE:
-            cond = F.col(chk.column) < 0
-        elif chk.kind == RELATIONSHIPS:
-            name = FACT_RELATIONSHIPS[chk.column][0]
-            cond = F.col(chk.column).isNotNull() & F.col(MATCH_COLUMNS[name]).isNull()
-        else:
-            raise ValueError(chk.kind)
-        aggs.append(F.count_if(cond).alias(f"c{i}"))
-    wide = df.agg(*aggs)
+def _condition(chk: Check) -> Column:
+    if chk.kind == NOT_NULL:
+        return F.col(chk.column).isNull()
+    if chk.kind == NON_NEGATIVE:
+        return F.col(chk.column) < 0
+    if chk.kind == RELATIONSHIPS:
+        name = FACT_RELATIONSHIPS[chk.column][0]
+        return F.col(chk.column).isNotNull() & F.col(MATCH_COLUMNS[name]).isNull()
+    raise ValueError(chk.kind)
+
+
+def _model_counts(df: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame:
+    """Failures of every check of one model from a single pass over ``df``, one row per check.
+
+    When the model has a ``unique`` check, rows are first grouped by its key
+    with per-key counts of every row-level condition (a partial, map-side
+    aggregation, so even a hot key is cheap); one global aggregate over the
+    keys then yields the number of duplicated keys and every other count.
+    """
+    uniq = [c for c in checks if c.kind == UNIQUE]
+    rows = [c for c in checks if c.kind != UNIQUE]
+    counts = {}
+    if uniq:
+        key = uniq[0].column
+        per_key = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_n"), *[F.count_if(_condition(c)).alias(f"c{i}") for i, c in enumerate(rows)]
+        )
+        wide = per_key.agg(
+            F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("u"),
+            *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(rows))],
+        )
+        counts[id(uniq[0])] = "u"
+    else:
+        wide = df.agg(*[F.count_if(_condition(c)).alias(f"c{i}") for i, c in enumerate(rows)])
+    for i, c in enumerate(rows):
+        counts[id(c)] = f"c{i}"
     stacked = F.explode(
         F.array(
             *[
                 F.struct(
-                    F.lit(chk.column).alias("column_name"),
-                    F.lit(chk.kind).alias("check_name"),
-                    F.col(f"c{i}").cast("bigint").alias("failures"),
+                    F.lit(c.column).alias("column_name"),
+                    F.lit(c.kind).alias("check_name"),
+                    F.coalesce(F.col(counts[id(c)]), F.lit(0)).cast("bigint").alias("failures"),
                 )
-                for i, chk in enumerate(checks)
+                for c in checks
             ]
         )
     )
     return wide.select(stacked.alias("r")).select(F.lit(model).alias("model"), "r.*")
 
 
-def _unique_count(df: DataFrame, model: str, col: str) -> DataFrame:
-    return unique_violations(df, col).agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-        F.lit(model).alias("model"),
-        F.lit(col).alias("column_name"),
-        F.lit(UNIQUE).alias("check_name"),
-        "failures",
-    )
-
-
 def check_report(models: Mapping[str, DataFrame], model_names: Sequence[str] | None = None) -> DataFrame:
     """Failures of every declared check of ``model_names`` (all by default).
 
@@ -314,10 +326,7 @@ def check_report(models: Mapping[str, DataFrame], model_names: Sequence[str] | N
                 df = _fact_with_markers(models)
         else:
             df = models[model]
-        row_level = [c for c in mine if c.kind != UNIQUE]
-        if row_level:
-            parts.append(_row_level_counts(df, model, row_level))
-        parts.extend(_unique_count(df, model, c.column) for c in mine if c.kind == UNIQUE)
+        parts.append(_model_counts(df, model, mine))
     report = _union(parts)
     return report.select(
         "model", "column_name", "check_name", "failures", (F.col("failures") == 0).alias("passed")

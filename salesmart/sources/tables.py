@@ -25,6 +25,24 @@ def source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` tasks (default: the session's parallelism).
+
+    A Parquet file written as one row group is read by a single task, and
+    every narrow step after the scan (staging, broadcast joins, the write)
+    would run in that one task. Only such under-split scans are shuffled;
+    a scan that already has enough partitions is returned unchanged.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
+# Tables large enough that their scans should use the whole cluster.
+FACT_SOURCES = ("sales_records",)
+
+
 class RawTables(Mapping):
     """Lazily opened raw tables of one root folder, by name."""
 
@@ -36,7 +54,8 @@ class RawTables(Mapping):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = source(self.spark, self.root, name)
+            df = source(self.spark, self.root, name)
+            self._frames[name] = spread(df) if name in FACT_SOURCES else df
         return self._frames[name]
 
     def __iter__(self):
