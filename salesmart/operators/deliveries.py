@@ -59,10 +59,16 @@ def late_arrival_report(raw_sales: DataFrame, late_after_days: int = 1) -> DataF
 
 
 def redelivery_audit(raw_sales: DataFrame, key: str = "SalesID", file_col: str = "LandingFile") -> DataFrame:
-    """Keys delivered two or more times: deliveries, files, distinct versions and first and last file."""
+    """Keys delivered two or more times: deliveries, files, distinct versions and first and last file.
+
+    Most keys arrive once, so the keys found twice or more are found first
+    with a partial count, and the distinct counts run only on their rows.
+    """
     content = [c for c in raw_sales.columns if c != file_col]
+    keyed = raw_sales.filter(F.col(key).isNotNull())
+    repeated = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select(key)
     return (
-        raw_sales.filter(F.col(key).isNotNull())
+        keyed.join(repeated, key, "left_semi")
         .groupBy(key)
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("deliveries"),
@@ -71,7 +77,6 @@ def redelivery_audit(raw_sales: DataFrame, key: str = "SalesID", file_col: str =
             F.min(file_col).alias("first_file"),
             F.max(file_col).alias("last_file"),
         )
-        .filter(F.col("deliveries") >= 2)
         .select(
             key, "deliveries", "files", "versions", (F.col("versions") > 1).alias("changed"), "first_file", "last_file"
         )

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import approx, baskets, forecast, segmentation
 from salesmart.plans.models import fact
-from salesmart.sources.tables import source
+from salesmart.sources.tables import raw_tables
 
 
 def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Products holding at least 1% of all sales lines, with their counts."""
-    return approx.heavy_hitters(source(spark, raw_dir, "sales_records"), "ProductID", min_share=0.01)
+    return approx.heavy_hitters(raw_tables(spark, raw_dir)["sales_records"], "ProductID", min_share=0.01)
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -26,12 +26,12 @@ def approx_basket_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFram
 
 def product_pair_affinity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Product pairs bought together in at least five baskets, with support, confidence and lift."""
-    return baskets.pair_affinity(source(spark, raw_dir, "sales_records"), min_count=5)
+    return baskets.pair_affinity(raw_tables(spark, raw_dir)["sales_records"], min_count=5)
 
 
 def frequent_itemsets(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every product set found in at least 0.1% of baskets."""
-    return baskets.frequent_itemsets(source(spark, raw_dir, "sales_records"), min_support=0.001)
+    return baskets.frequent_itemsets(raw_tables(spark, raw_dir)["sales_records"], min_support=0.001)
 
 
 def category_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -13,17 +13,17 @@ from salesmart.sources.tables import as_table, new_work_dir, raw_tables, source
 
 def drop_exact_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Sales rows with exact copies removed."""
-    return deliveries.drop_exact_duplicates(source(spark, raw_dir, "sales_records"))
+    return deliveries.drop_exact_duplicates(raw_tables(spark, raw_dir)["sales_records"])
 
 
 def late_arrival_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per arrival day of sales files: rows, late rows, largest delay and undated rows."""
-    return deliveries.late_arrival_report(source(spark, raw_dir, "sales_records"))
+    return deliveries.late_arrival_report(raw_tables(spark, raw_dir)["sales_records"])
 
 
 def redelivery_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Sales lines delivered more than once and whether the repeats changed them."""
-    return deliveries.redelivery_audit(source(spark, raw_dir, "sales_records"))
+    return deliveries.redelivery_audit(raw_tables(spark, raw_dir)["sales_records"])
 
 
 def dimension_key_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def upsert_sales_by_key(
     spark: SparkSession, raw_dir: str, cut: dt.date = dt.date(2025, 1, 1), out_dir: str | None = None
 ) -> DataFrame:
     """Apply sales arriving from ``cut`` on as changes by SalesID to those before; write the merge."""
-    sales = source(spark, raw_dir, "sales_records")
+    sales = raw_tables(spark, raw_dir)["sales_records"]
     before, after = deliveries.split_by_arrival(sales, cut)
     current = deliveries.latest_versions(before)
     changes = deliveries.latest_versions(after)
