@@ -10,12 +10,9 @@ is exactly-once: Parquet file sinks commit through their metadata log, and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from salesmart.operators.marts import fact_with_matches, FACT_COLUMNS
 from salesmart.operators.reports import REVENUE
@@ -179,32 +176,33 @@ def read_daily_revenue(spark: SparkSession, days_path: str) -> DataFrame:
 # ----------------------------------------------------------------- first arrivals
 
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the row from the smallest landing file the first time a SalesID is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        cand = pdf.sort_values("LandingFile", kind="stable").head(1)
-        if best is None or cand["LandingFile"].iloc[0] < best["LandingFile"].iloc[0]:
-            best = cand
-    if best is not None:
-        state.update((True,))
-        yield best
-
-
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each non-NULL SalesID once (its first arrival); rows with a NULL SalesID pass unchanged.
 
     Seen keys are kept in the checkpointed state store without a timeout,
-    so a repeat is dropped however late it comes.
+    so a repeat is dropped however late it comes. Within one batch the row
+    from the smallest landing file wins.
     """
+
+    # Defined here so that it is shipped to the Python workers by value.
+    def first_arrival(key, batches, state):
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        best = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            cand = pdf.sort_values("LandingFile", kind="stable").head(1)
+            if best is None or cand["LandingFile"].iloc[0] < best["LandingFile"].iloc[0]:
+                best = cand
+        if best is not None:
+            state.update((True,))
+            yield best
+
     keyed = stream.filter(F.col("SalesID").isNotNull()).groupBy("SalesID").applyInPandasWithState(
-        _first_arrival,
+        first_arrival,
         outputStructType=SALES,
         stateStructType="seen boolean",
         outputMode="append",
