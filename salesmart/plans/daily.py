@@ -111,16 +111,16 @@ def fact_incremental_merge(
     m = models(spark, raw_dir, as_of)
     raw_sales = raw_tables(spark, raw_dir)["sales_records"]
     days = incremental.arrival_days(raw_sales)
-    # The dimensions as they are now, written once and read by every day's merge.
+    # The dimensions as they are now, written once, measured once and read by every day's merge.
     dims = []
     for name in ("dim_customers", "dim_products", "dim_employees"):
         publish_table(m[name], f"{root.rstrip('/')}/{name}")
-        dims.append(read_published(spark, f"{root.rstrip('/')}/{name}"))
+        dims.append(marts.broadcast_if_small(read_published(spark, f"{root.rstrip('/')}/{name}")))
     split = max(len(days) - daily_days, 0)
     if split:
-        incremental.catch_up(raw_sales, *dims, store, until=days[split - 1])
+        incremental.catch_up(raw_sales, *dims, store, until=days[split - 1], max_broadcast_bytes=0)
     for day in days[split:]:
-        incremental.merge_day(spark, raw_sales, *dims, store, day)
+        incremental.merge_day(spark, raw_sales, *dims, store, day, max_broadcast_bytes=0)
     if not days:
         return m["fct_sales"].limit(0)
     return incremental.current_fact(spark, store)
