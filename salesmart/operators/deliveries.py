@@ -266,3 +266,37 @@ def cast_columns(text: DataFrame, schema: T.StructType, strict: bool = False) ->
         outs.append(parsed.alias(field.name))
     errors = sum(failures[1:], failures[0]) if failures else F.lit(0)
     return text.select(*outs, errors.cast("int").alias("cast_errors"))
+
+
+def price_change_impact(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product: net revenue of its dated lines at the price in effect when sold versus at today's price.
+
+    Today's price is the one in effect after the latest modification. The
+    difference is how much restating every line at today's price would
+    change past revenue. Lines of products without a usable version get
+    NULL revenues.
+    """
+    s = sales.filter(F.col("SalesDate").isNotNull() & F.col("ProductID").isNotNull())
+    periods = price_periods(products)
+    p = periods.alias("pp")
+    cond = (
+        (s["ProductID"] == F.col("pp.ProductID"))
+        & (F.col("pp.valid_from").isNull() | (F.col("pp.valid_from") <= s["SalesDate"]))
+        & (F.col("pp.valid_to").isNull() | (s["SalesDate"] < F.col("pp.valid_to")))
+    )
+    priced = s.join(p, cond, "left").select(
+        s["ProductID"], s["Quantity"], s["Discount"], F.col("pp.Price").alias("unit_price")
+    )
+    today = periods.filter(F.col("valid_to").isNull()).select(
+        F.col("ProductID").alias("_pid"), F.col("Price").alias("current_price")
+    )
+    j = priced.join(today, priced["ProductID"] == today["_pid"], "left")
+    factor = F.col("Quantity") * (F.lit(1) - F.col("Discount"))
+    agg = j.groupBy("ProductID").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.sum(F.col("unit_price") * factor).cast("decimal(38,6)").alias("revenue_at_sale_price"),
+        F.sum(F.col("current_price") * factor).cast("decimal(38,6)").alias("revenue_at_current_price"),
+    )
+    return agg.withColumn(
+        "difference", (F.col("revenue_at_current_price") - F.col("revenue_at_sale_price")).cast("decimal(38,6)")
+    )

@@ -86,3 +86,28 @@ SELECT s.SalesID, s.LandingFile, c.unit_price,
        CAST(CAST(c.unit_price AS DECIMAL(38, 4)) * s.Quantity * (1 - s.Discount) AS DECIMAL(35, 6)) AS net_at_sale
 FROM s JOIN cand c USING (rid)
 """
+
+PRICE_CHANGE_IMPACT_SQL = """
+WITH p AS (
+  SELECT ProductID, ModifyDate, max(Price) AS Price FROM products
+  WHERE ProductID IS NOT NULL AND ModifyDate IS NOT NULL AND Price IS NOT NULL GROUP BY 1, 2
+), cur AS (
+  SELECT ProductID, arg_max(Price, ModifyDate) AS current_price FROM p GROUP BY 1
+), s AS (
+  SELECT *, row_number() OVER () AS rid FROM sales_records WHERE SalesDate IS NOT NULL AND ProductID IS NOT NULL
+), priced AS (
+  SELECT s.rid, s.ProductID, s.Quantity, s.Discount,
+         coalesce(
+           (SELECT p.Price FROM p WHERE p.ProductID = s.ProductID AND p.ModifyDate <= s.SalesDate
+            ORDER BY p.ModifyDate DESC LIMIT 1),
+           (SELECT p.Price FROM p WHERE p.ProductID = s.ProductID ORDER BY p.ModifyDate ASC LIMIT 1)) AS unit_price
+  FROM s
+)
+SELECT priced.ProductID, count(*) AS lines,
+       CAST(sum(CAST(unit_price AS DECIMAL(38, 4)) * Quantity * (1 - Discount)) AS DECIMAL(38, 6)) AS revenue_at_sale_price,
+       CAST(sum(CAST(current_price AS DECIMAL(38, 4)) * Quantity * (1 - Discount)) AS DECIMAL(38, 6))
+         AS revenue_at_current_price,
+       CAST(sum(CAST(current_price AS DECIMAL(38, 4)) * Quantity * (1 - Discount))
+            - sum(CAST(unit_price AS DECIMAL(38, 4)) * Quantity * (1 - Discount)) AS DECIMAL(38, 6)) AS difference
+FROM priced LEFT JOIN cur USING (ProductID) GROUP BY priced.ProductID
+"""

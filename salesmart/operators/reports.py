@@ -541,3 +541,24 @@ def revenue_reconciliation(fct_with_total: DataFrame, tolerance: float = 0.01) -
         .otherwise(F.lit("mismatch"))
     )
     return fct_with_total.select("SalesID", "TotalPrice", "NetRevenue", diff.alias("difference"), status.alias("status"))
+
+
+def basket_size_distribution(fct: DataFrame) -> DataFrame:
+    """Per month: invoices by number of distinct products in the basket, with their revenue.
+
+    Baskets are dated lines with a TransactionNumber (exact text); a basket
+    whose lines fall in two months counts in both.
+    """
+    baskets = (
+        valid(fct)
+        .filter(F.col("TransactionNumber").isNotNull())
+        .groupBy("SalesMonth", "TransactionNumber")
+        .agg(
+            F.count_distinct("ProductID").cast("int").alias("basket_size"),
+            F.sum("NetRevenue").alias("_rev"),
+        )
+    )
+    return baskets.groupBy("SalesMonth", "basket_size").agg(
+        F.count(F.lit(1)).cast("bigint").alias("invoices"),
+        F.sum("_rev").cast(REVENUE).alias("revenue"),
+    )

@@ -342,3 +342,14 @@ SELECT SalesID, TotalPrice, NetRevenue, CAST(TotalPrice - NetRevenue AS DECIMAL(
 FROM fr
 """
 )
+
+BASKET_SIZE_DISTRIBUTION_SQL = _with(
+    f"""
+, b AS (
+  SELECT SalesMonth, TransactionNumber, CAST(count(DISTINCT ProductID) AS INTEGER) AS basket_size,
+         sum(NetRevenue) AS rev
+  FROM fct_sales WHERE {VALID} AND TransactionNumber IS NOT NULL GROUP BY 1, 2
+)
+SELECT SalesMonth, basket_size, count(*) AS invoices, CAST(sum(rev) AS {R}) AS revenue FROM b GROUP BY 1, 2
+"""
+)

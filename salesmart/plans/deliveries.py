@@ -52,3 +52,9 @@ def revenue_at_sale_price(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Net revenue of each dated sales line at the price in effect when it was sold."""
     raw = raw_tables(spark, raw_dir)
     return deliveries.prices_at_sale(raw["sales_records"], raw["products"])
+
+
+def price_change_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per product: revenue at the price in effect when sold against revenue at today's price."""
+    raw = raw_tables(spark, raw_dir)
+    return deliveries.price_change_impact(raw["sales_records"], raw["products"])

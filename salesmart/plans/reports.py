@@ -126,3 +126,7 @@ def revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
         m["stg_sales"], m["dim_customers"], m["dim_products"], m["dim_employees"], extra_sales_columns=("TotalPrice",)
     )
     return reports.revenue_reconciliation(with_total)
+
+
+def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.basket_size_distribution(fact(spark, raw_dir))

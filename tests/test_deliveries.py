@@ -18,6 +18,7 @@ CASES = [
     ("dimension_key_conflicts", jobs.dimension_key_conflicts, q.DIMENSION_KEY_CONFLICTS_SQL),
     ("product_price_history", jobs.product_price_history, q.PRODUCT_PRICE_HISTORY_SQL),
     ("revenue_at_sale_price", jobs.revenue_at_sale_price, q.REVENUE_AT_SALE_PRICE_SQL),
+    ("price_change_impact", jobs.price_change_impact, q.PRICE_CHANGE_IMPACT_SQL),
 ]
 
 

@@ -35,6 +35,7 @@ CASES = [
     ("category_share_by_country", reports.category_share_by_country, q.CATEGORY_SHARE_BY_COUNTRY_SQL),
     ("unsold_products", reports.unsold_products, q.UNSOLD_PRODUCTS_SQL),
     ("revenue_reconciliation", reports.revenue_reconciliation, q.REVENUE_RECONCILIATION_SQL),
+    ("basket_size_distribution", reports.basket_size_distribution, q.BASKET_SIZE_DISTRIBUTION_SQL),
 ]
 
 
