@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from salesmart.sources.tables import reliable_checkpoint
+
 _ID_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
@@ -50,7 +52,7 @@ def positions(
         .sortWithinPartitions(*keys)
         .withColumn("_rk_id", F.monotonically_increasing_id())
     )
-    ranged = ranged.withColumn("_rk_pid", F.shiftright("_rk_id", _ID_BITS)).checkpoint(eager=True)
+    ranged = reliable_checkpoint(ranged.withColumn("_rk_pid", F.shiftright("_rk_id", _ID_BITS)))
 
     runs = ranged.groupBy("_rk_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_rk_n"), F.min("_rk_id").alias("_rk_first")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.reports import customer_features
+from salesmart.sources.tables import reliable_checkpoint
 
 FEATURES = ("x1", "x2", "x3")
 
@@ -80,7 +81,7 @@ def customer_clusters(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    points = standardized_features(fct, as_of).checkpoint(eager=True)
+    points = reliable_checkpoint(standardized_features(fct, as_of))
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]

@@ -108,6 +108,16 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, cutting its lineage.
+
+    Unlike a local checkpoint it survives the loss of the executors that
+    computed it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under ``work_root`` for one run of job ``name``."""
     return f"{work_root(spark)}/salesmart/{name}-{uuid.uuid4().hex[:12]}"

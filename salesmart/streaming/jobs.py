@@ -19,6 +19,7 @@ from salesmart.operators.reports import REVENUE
 from salesmart.operators.staging import stg_sales
 from salesmart.schemas import SALES
 from salesmart.sources.csv import stream_csv
+from salesmart.sources.tables import reliable_checkpoint
 
 
 def _run(query) -> None:
@@ -113,7 +114,7 @@ def _publish_days(invoices_path: str, days_path: str):
             except Exception:
                 snapshot = updated
             # Cut the lineage to the stored snapshot before overwriting its partitions.
-            snapshot = snapshot.checkpoint(eager=True)
+            snapshot = reliable_checkpoint(snapshot)
         finally:
             updated.unpersist()
         (
