@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from salesmart.operators.marts import fact_with_matches, FACT_COLUMNS
 from salesmart.operators.reports import REVENUE
@@ -177,53 +176,104 @@ def read_daily_revenue(spark: SparkSession, days_path: str) -> DataFrame:
 # ----------------------------------------------------------------- first arrivals
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each non-NULL SalesID once (its first arrival); rows with a NULL SalesID pass unchanged.
+class QueryGroup:
+    """Several streaming queries started together and handled as one."""
 
-    Seen keys are kept in the checkpointed state store without a timeout,
-    so a repeat is dropped however late it comes. Within one batch the row
-    from the smallest landing file wins.
-    """
+    def __init__(self, queries):
+        self.queries = list(queries)
 
-    # Defined here so that it is shipped to the Python workers by value.
-    def first_arrival(key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            cand = pdf.sort_values("LandingFile", kind="stable").head(1)
-            if best is None or cand["LandingFile"].iloc[0] < best["LandingFile"].iloc[0]:
-                best = cand
-        if best is not None:
-            state.update((True,))
-            yield best
-
-    keyed = stream.filter(F.col("SalesID").isNotNull()).groupBy("SalesID").applyInPandasWithState(
-        first_arrival,
-        outputStructType=SALES,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    nulls = stream.filter(F.col("SalesID").isNull())
-    return keyed.unionByName(nulls)
+    @property
+    def isActive(self) -> bool:
+        return any(q.isActive for q in self.queries)
+
+    @property
+    def status(self) -> dict:
+        st = [q.status for q in self.queries]
+        return {
+            "isTriggerActive": any(x.get("isTriggerActive") for x in st),
+            "isDataAvailable": any(x.get("isDataAvailable") for x in st),
+        }
+
+    def awaitTermination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
+
+    def exception(self):
+        for q in self.queries:
+            if q.exception() is not None:
+                return q.exception()
+        return None
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
+
+
+def _append_new_keys(target: str):
+    """foreachBatch step: keep the keys first seen in this batch, written to the batch's own folder."""
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        first = batch.filter(F.col("_first") == F.col("_last")).select("_row.*")
+        first.write.mode("overwrite").parquet(f"{target}/batch-{batch_id:06d}")
+
+    return step
 
 
 def start_dedup(spark: SparkSession, landing: str, target: str, checkpoint: str, max_files_per_trigger=None):
-    """Start passing each sales line downstream only the first time its SalesID arrives."""
-    return (
-        first_arrivals(sales_stream(spark, landing, max_files_per_trigger))
+    """Start passing each sales line downstream only the first time its SalesID arrives.
+
+    The streaming state store keeps, per SalesID, the row from the smallest
+    landing file and the first and last batch time the key was seen (no
+    timeout, so a repeat is dropped however late). A key is new in a batch
+    exactly when both times are that batch's time. Rows with a NULL SalesID
+    pass through a second, stateless query unchanged. All work stays in the JVM.
+    """
+    stream = sales_stream(spark, landing, max_files_per_trigger)
+    cols = [F.col(c) for c in SALES.fieldNames()]
+    keyed = (
+        stream.filter(F.col("SalesID").isNotNull())
+        .withColumn("_at", F.current_timestamp())
+        .groupBy("SalesID")
+        .agg(
+            F.min_by(F.struct(*cols), F.col("LandingFile")).alias("_row"),
+            F.min("_at").alias("_first"),
+            F.max("_at").alias("_last"),
+        )
+        .writeStream.outputMode("update")
+        .foreachBatch(_append_new_keys(f"{target}/keyed"))
+        .option("checkpointLocation", f"{checkpoint}/keyed")
+        .trigger(availableNow=True)
+        .start()
+    )
+    nulls = (
+        stream.filter(F.col("SalesID").isNull())
         .writeStream.format("parquet")
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
+        .option("path", f"{target}/null_keys")
+        .option("checkpointLocation", f"{checkpoint}/null_keys")
         .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
+    return QueryGroup([keyed, nulls])
+
+
+def read_first_arrivals(spark: SparkSession, target: str) -> DataFrame:
+    """Everything the dedup stream has passed downstream so far."""
+    parts = []
+    try:
+        parts.append(spark.read.schema(SALES).parquet(f"{target}/keyed/batch-*"))
+    except Exception:
+        pass
+    try:
+        parts.append(spark.read.schema(SALES).parquet(f"{target}/null_keys"))
+    except Exception:
+        pass
+    if not parts:
+        return spark.createDataFrame([], SALES)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # ----------------------------------------------------------------- watermark
