@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,16 @@ from salesmart.sources.tables import as_view, new_work_dir, raw_tables
 MART_TABLES = ("dim_customers", "dim_employees", "dim_products", "fct_sales")
 
 
+def publish_all(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Publish independent tables as concurrent Spark jobs; return each as published."""
+    root = out_dir.rstrip("/")
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(publish_table, df, f"{root}/{name}") for name, df in tables.items()}
+        for f in futures.values():
+            f.result()
+    return {name: read_published(spark, f"{root}/{name}") for name in tables}
+
+
 def build_marts(
     spark: SparkSession,
     raw_dir: str,
@@ -49,10 +60,7 @@ def build_marts(
         "dim_employees": marts.dim_employees(staged["stg_employees"], locs),
         "dim_products": marts.dim_products(staged["stg_products"], staged["stg_categories"]),
     }
-    published: dict[str, DataFrame] = {}
-    for name, df in dims.items():
-        publish_table(df, f"{out_dir.rstrip('/')}/{name}")
-        published[name] = read_published(spark, f"{out_dir.rstrip('/')}/{name}")
+    published = publish_all(spark, dims, out_dir)
     fct = marts.fct_sales(staged["stg_sales"], published["dim_customers"], published["dim_products"], published["dim_employees"])
     publish_table(fct, f"{out_dir.rstrip('/')}/fct_sales")
     published["fct_sales"] = read_published(spark, f"{out_dir.rstrip('/')}/fct_sales")
@@ -112,10 +120,9 @@ def fact_incremental_merge(
     raw_sales = raw_tables(spark, raw_dir)["sales_records"]
     days = incremental.arrival_days(raw_sales)
     # The dimensions as they are now, written once, measured once and read by every day's merge.
-    dims = []
-    for name in ("dim_customers", "dim_products", "dim_employees"):
-        publish_table(m[name], f"{root.rstrip('/')}/{name}")
-        dims.append(marts.broadcast_if_small(read_published(spark, f"{root.rstrip('/')}/{name}")))
+    names = ("dim_customers", "dim_products", "dim_employees")
+    published = publish_all(spark, {n: m[n] for n in names}, root)
+    dims = [marts.broadcast_if_small(published[n]) for n in names]
     split = max(len(days) - daily_days, 0)
     if split:
         incremental.catch_up(raw_sales, *dims, store, until=days[split - 1], max_broadcast_bytes=0)
