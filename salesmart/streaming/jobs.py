@@ -112,8 +112,10 @@ def _publish_days(invoices_path: str, days_path: str):
                 snapshot = kept.unionByName(updated)
             except Exception:
                 snapshot = updated
-            # Cut the lineage to the stored snapshot before overwriting its partitions.
-            snapshot = reliable_checkpoint(snapshot)
+            # Cut the lineage to the stored snapshot before overwriting its partitions; range
+            # partitioning by day lets each task write one run of days (few files per day).
+            n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            snapshot = reliable_checkpoint(snapshot.repartitionByRange(n, "sale_date", "TransactionNumber"))
         finally:
             updated.unpersist()
         (
