@@ -404,13 +404,13 @@ def quarantine_flags(
 
 
 def write_quarantine(flagged: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write flagged sales once, split by ``quarantined``; return (clean, quarantined), read back.
+    """Write flagged sales once to a new ``path``, split by ``quarantined``; return (clean, quarantined).
 
     One pass writes both tables: the clean table is the ``quarantined=false``
     partition (without reasons) and the quarantine table the
     ``quarantined=true`` partition with every reason.
     """
-    flagged.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    flagged.write.mode("errorifexists").partitionBy("quarantined").parquet(path)
     stored = read_quarantine_table(flagged.sparkSession, path)
     clean = stored.filter(~F.col("quarantined")).drop("reasons", "quarantined")
     bad = stored.filter(F.col("quarantined"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import deliveries
 from salesmart.schemas import DIMENSION_TABLES
-from salesmart.sources.tables import as_table, new_work_dir, raw_tables, source
+from salesmart.sources.publish import publish_table, read_published
+from salesmart.sources.tables import new_work_dir, raw_tables, source
 
 
 def drop_exact_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -40,7 +41,9 @@ def upsert_sales_by_key(
     current = deliveries.latest_versions(before)
     changes = deliveries.latest_versions(after)
     merged = deliveries.upsert_by_key(current, changes, "SalesID")
-    return as_table(merged, out_dir or new_work_dir(spark, "upsert_sales_by_key"))
+    target = out_dir or new_work_dir(spark, "upsert_sales_by_key")
+    publish_table(merged, target)
+    return read_published(spark, target)
 
 
 def product_price_history(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -79,9 +79,10 @@ def as_view(df: DataFrame, name: str) -> DataFrame:
 def as_table(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode: str = "overwrite") -> DataFrame:
     """Replace the Parquet table at ``path`` with the full result of ``df`` and read it back.
 
-    A plain overwrite is not atomic: a reader during the write may see a
-    partial table. ``publish_table`` gives readers either the old or the new
-    table.
+    A plain overwrite deletes the old files first and is not atomic: a reader
+    during the write may see a partial table. ``sources.publish.publish_table``
+    writes a new version instead and gives readers either the old or the new
+    table; the jobs use that.
     """
     writer = df.write.mode(mode)
     cols = list(partition_by)

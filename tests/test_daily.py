@@ -59,7 +59,7 @@ def test_merge_day_is_idempotent_and_matches_catch_up(spark, sf0001):
     dims = (m["dim_customers"], m["dim_products"], m["dim_employees"])
     raw = raw_tables(spark, sf0001)["sales_records"]
     days = incremental.arrival_days(raw)
-    caught, stepped = _tmp(), _tmp()
+    caught, stepped = f"{_tmp()}/store", f"{_tmp()}/store"
     incremental.catch_up(raw, *dims, caught)
     incremental.catch_up(raw, *dims, stepped, until=days[-5])
     for d in days[-4:]:

@@ -49,6 +49,7 @@ def test_upsert_result_does_not_depend_on_the_cut(spark, sf0001):
 
 
 def test_conflicting_rows_in_one_file_fail(spark):
+    # Made-up conflicting deliveries: one SalesID with two different rows in one file.
     rows = [
         (1, 1, 1, 1, 2, decimal.Decimal("0.10"), None, None, "TRX1", "sales/2024/01/01/a.csv"),
         (1, 1, 1, 1, 3, decimal.Decimal("0.10"), None, None, "TRX1", "sales/2024/01/01/a.csv"),
@@ -59,6 +60,7 @@ def test_conflicting_rows_in_one_file_fail(spark):
 
 
 def test_cast_columns_counts_failures(spark):
+    # Made-up text values, some deliberately unparseable.
     text = spark.createDataFrame(
         [(" 12 ", "x", " 2024-01-02 03:04:05 "), ("abc", None, "not a time"), (None, "y", None)],
         "a string, b string, t string",
