@@ -74,9 +74,17 @@ def measured_bytes(df: DataFrame) -> int:
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``df`` marked for broadcast when its measured size is at most ``max_bytes``; else unchanged."""
+    """``df`` marked for broadcast when its measured size is at most ``max_bytes``; else unchanged.
+
+    Every row counts at least 16 bytes, so a table with more than
+    ``max_bytes / 16`` rows is too large; that is settled by counting at most
+    that many rows (a limited scan), and only smaller tables are measured.
+    """
     if max_bytes <= 0:
         return df
+    row_cap = max_bytes // 16
+    if df.limit(row_cap + 1).count() > row_cap:
+        return df
     return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
 
 

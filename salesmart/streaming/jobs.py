@@ -27,10 +27,14 @@ def _run(query) -> None:
         raise query.exception()
 
 
+# Files per micro-batch: a backlog is worked off in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def sales_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New sales landing files as a stream of raw rows."""
-    opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
-    return stream_csv(spark, landing, SALES, **opts)
+    """New sales landing files as a stream of raw rows, at most ``max_files_per_trigger`` per batch."""
+    limit = max_files_per_trigger or MAX_FILES_PER_TRIGGER
+    return stream_csv(spark, landing, SALES, maxFilesPerTrigger=str(limit))
 
 
 # ----------------------------------------------------------------- raw append
