@@ -60,32 +60,39 @@ FACT_COLUMNS = (
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """Bytes of ``df``'s values: text by its UTF-8 length, every other value as 8 bytes, plus row overhead."""
+def _row_bytes(df: DataFrame):
+    """Bytes of one row: text by its UTF-8 length, every other value as 8 bytes, plus 16 of overhead."""
     parts = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.StringType, T.BinaryType)):
             parts.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)))
         else:
             parts.append(F.lit(8))
-    row = sum(parts[1:], parts[0]) + F.lit(16) if parts else F.lit(16)
-    total = df.agg(F.sum(row.cast("long")).alias("b")).first()["b"]
-    return int(total or 0)
+    return (sum(parts[1:], parts[0]) if parts else F.lit(0)) + F.lit(16)
+
+
+def measured_bytes(df: DataFrame, max_bytes: int | None = None) -> int | None:
+    """Bytes of ``df``'s values; with ``max_bytes``, None as soon as the table is known to be larger.
+
+    Every row counts at least 16 bytes, so only the first ``max_bytes / 16 + 1``
+    rows are ever read: more rows than that already prove the table too large.
+    """
+    scope = df if max_bytes is None else df.limit(max_bytes // 16 + 1)
+    row = scope.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df).cast("long")).alias("b")).first()
+    if max_bytes is not None and row["n"] > max_bytes // 16:
+        return None
+    return int(row["b"] or 0)
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """``df`` marked for broadcast when its measured size is at most ``max_bytes``; else unchanged.
 
-    Every row counts at least 16 bytes, so a table with more than
-    ``max_bytes / 16`` rows is too large; that is settled by counting at most
-    that many rows (a limited scan), and only smaller tables are measured.
+    The measurement is one job over at most ``max_bytes / 16 + 1`` rows.
     """
     if max_bytes <= 0:
         return df
-    row_cap = max_bytes // 16
-    if df.limit(row_cap + 1).count() > row_cap:
-        return df
-    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
+    size = measured_bytes(df, max_bytes)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df
 
 
 # Marker columns that are NULL exactly when a fact row found no dimension row.

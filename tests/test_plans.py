@@ -26,3 +26,17 @@ def test_report_scan_is_pruned_and_filtered(spark, sf0001):
 def test_top_k_uses_partial_group_limit(spark, sf0001):
     plan = _plan(reports.top_products_per_category(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_broadcast_only_below_measured_size(spark):
+    from salesmart.operators.marts import broadcast_if_small, measured_bytes
+
+    dim = spark.createDataFrame([(i, "x" * 10) for i in range(100)], "k bigint, s string")
+    fact = spark.range(1000).withColumnRenamed("id", "k")
+    # 100 rows of 8 + 10 + 16 bytes.
+    assert measured_bytes(dim) == 100 * 34
+    assert measured_bytes(dim, max_bytes=1000) is None
+    small = fact.join(broadcast_if_small(dim, 10_000), "k", "left")
+    big = fact.join(broadcast_if_small(dim, 1000), "k", "left")
+    assert "BroadcastHashJoin" in _plan(small)
+    assert _plan(big).count("Broadcast") <= _plan(fact.join(dim, "k", "left")).count("Broadcast")
