@@ -4,7 +4,6 @@ import itertools
 import math
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators import baskets, baskets_sql, marts_sql

@@ -4,7 +4,6 @@ import datetime as dt
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesmart.operators import incremental, quality
 from salesmart.plans import daily, daily_sql, models

@@ -4,7 +4,6 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesmart.operators import deliveries, deliveries_sql as q
 from salesmart.plans import deliveries as jobs
