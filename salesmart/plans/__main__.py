@@ -1,4 +1,6 @@
-"""Command line: ``spark-submit -m salesmart.plans daily --raw DIR --out DIR``.
+"""Command line: ``python -m salesmart.plans daily --raw DIR --out DIR``.
+
+On a cluster: ``spark-submit --py-files salesmart.zip salesmart/plans/__main__.py daily ...``.
 
 Runs the daily mart build (stage, check, publish dimensions and fact, check
 again) against a folder of raw Parquet tables.
