@@ -40,3 +40,11 @@ def test_broadcast_only_below_measured_size(spark):
     big = fact.join(broadcast_if_small(dim, 1000), "k", "left")
     assert "BroadcastHashJoin" in _plan(small)
     assert _plan(big).count("Broadcast") <= _plan(fact.join(dim, "k", "left")).count("Broadcast")
+
+
+def test_check_suite_scans_sales_once_per_model(spark, sf0001):
+    from salesmart.plans import checks
+
+    plan = _plan(checks.data_quality_suite(spark, sf0001))
+    # The staged sales model and the fact each read the sales table once, whatever the number of checks.
+    assert sum(1 for line in plan.splitlines() if "sales_records.parquet" in line) == 2
