@@ -61,47 +61,26 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[own].sum() + pairs, -30, 30))))
 
 
-def _telling_terms(docs: list[np.ndarray], toxic: np.ndarray, most: int, least_docs: int) -> np.ndarray:
-    """The ``most`` terms whose presence says most about the label (likelihood ratio), ascending."""
-    lengths = [len(d) for d in docs]
-    values, at = np.unique(np.concatenate(docs), return_inverse=True)
-    label = np.repeat(toxic, lengths)
-    in_toxic = np.bincount(at, weights=label, minlength=len(values))
-    in_all = np.bincount(at, minlength=len(values))
-    share = toxic.mean()
-
-    def part(seen, expected):
-        return np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9)), 0)
-
-    gain = part(in_toxic, in_all * share) + part(in_all - in_toxic, in_all * (1 - share))
-    gain[in_all < least_docs] = -1
-    best = np.lexsort((values, -gain))[:most]
-    return np.sort(values[best[gain[best] > 0]])
-
-
 def train(
+    known: np.ndarray,
     docs: list[np.ndarray],
     labels: list[int],
-    max_terms: int = 2048,
     factors: int = 8,
     epochs: int = 30,
     rate: float = 0.05,
     decay: float = 1e-4,
     seed: int = 7,
 ) -> FactorizationMachine:
-    """Fit the machine to hashed terms and 0/1 labels by AdaGrad on the logistic loss.
+    """Fit the machine for the terms ``known``, ascending, by AdaGrad on the logistic loss.
 
-    Without both labels in the sample, the result is a bias alone.
+    ``docs`` holds the hashed terms of each text and ``labels`` is 0 or 1.
+    Without both labels, the result is a bias alone.
     """
     toxic = np.array(labels, np.float64)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     bias = float(np.log(share / (1 - share)))
-    none = FactorizationMachine(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, factors)), bias)
-    if not len(toxic) or toxic.min() == toxic.max():
-        return none
-    known = _telling_terms(docs, toxic, max_terms, least_docs=3)
-    if not len(known):
-        return none
+    if not len(known) or not len(toxic) or toxic.min() == toxic.max():
+        return FactorizationMachine(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, factors)), bias)
     rng = np.random.default_rng(seed)
     model = FactorizationMachine(known, np.zeros(len(known)), rng.normal(0, 0.01, (len(known), factors)), bias)
     rows = [model.columns(d) for d in docs]
@@ -129,15 +108,26 @@ def train(
     return model
 
 
+def _gain() -> Column:
+    """How much a term's presence says about the label (likelihood ratio), from toxic, n and the sample's share."""
+
+    def part(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
+
+    plain = F.col("n") - F.col("toxic")
+    return part(F.col("toxic"), F.col("n") * F.col("share")) + part(plain, F.col("n") * (1 - F.col("share")))
+
+
 def fit(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    max_rows: int = 20_000,
+    max_rows: int = 20_000, max_terms: int = 2048, least_docs: int = 3,
 ) -> FactorizationMachine:
     """Fit on at most ``max_rows`` labelled documents, the same ones in every run.
 
     ``labels`` rows without a label are left out. The sampled labels are
-    broadcast (``max_rows`` bounds them), so no text is shuffled; hashed terms
-    and labels of the sample reach the driver.
+    broadcast (``max_rows`` bounds them), so no text is shuffled. Of the terms
+    in at least ``least_docs`` sampled texts, the ``max_terms`` that say most
+    about the label make up the model; only these reach the driver.
     """
 
     @F.pandas_udf("array<bigint>")
@@ -150,14 +140,21 @@ def fit(
         .orderBy(F.xxhash64("id"), "id", "label")
         .limit(max_rows)
     )
-    rows = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .join(F.broadcast(sample), "id")
-        .select("id", hashed("text").alias("terms"), "label")
-        .toArrow()
-        .sort_by([("id", "ascending"), ("label", "ascending")])
-    )
-    return train([np.array(x.as_py(), np.int64) for x in rows["terms"]], rows["label"].to_pylist())
+    share = sample.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
+    known = np.sort(np.array([
+        row.term for row in texts.select("label", F.explode(hashed("text")).alias("term"))
+        .groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
+        .filter(F.col("n") >= least_docs).withColumn("share", F.lit(float(share)))
+        .orderBy(F.desc(_gain()), "term").limit(max_terms).collect()
+    ] if 0 < share < 1 else [], np.int64))
+
+    @F.pandas_udf("array<bigint>")
+    def hashed_known(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: np.intersect1d(terms(text), known))
+
+    rows = texts.select("id", hashed_known("text").alias("terms"), "label").orderBy("id", "label").collect()
+    return train(known, [np.array(row.terms, np.int64) for row in rows], [row.label for row in rows])
 
 
 def score(text: Column, model: FactorizationMachine) -> Column:
