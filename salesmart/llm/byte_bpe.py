@@ -26,6 +26,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,17 +161,24 @@ class Encoder:
             yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, parts)), np.int32)
 
 
+# Made once in each Python worker, for all of its tasks.
+@cache
+def _encoder(ranks: Broadcast) -> Encoder:
+    return Encoder(ranks.value)
+
+
+@cache
+def _names(ranks: Broadcast) -> dict[int, bytes]:
+    return {rank: name for name, rank in ranks.value.items()}
+
+
 def encode(text: Column, spark: SparkSession, ranks: dict[bytes, int]) -> Column:
     """The token ids of ``text`` as an array column."""
     shared = spark.sparkContext.broadcast(ranks)
 
-    @cache
-    def encoder() -> Encoder:
-        return Encoder(shared.value)
-
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(encoder().encode(texts.tolist())), dtype=object)
+        return pd.Series(list(_encoder(shared).encode(texts.tolist())), dtype=object)
 
     return ids(text)
 
@@ -179,13 +187,9 @@ def decode(ids: Column, spark: SparkSession, ranks: dict[bytes, int]) -> Column:
     """The bytes that token ids stand for, as a binary column."""
     shared = spark.sparkContext.broadcast(ranks)
 
-    @cache
-    def names() -> dict[int, bytes]:
-        return {rank: name for name, rank in shared.value.items()}
-
     @F.pandas_udf("binary")
     def joined(rows: pd.Series) -> pd.Series:
-        name = names().__getitem__
+        name = _names(shared).__getitem__
         return rows.map(lambda row: b"".join(map(name, row.tolist())) if row is not None else b"")
 
     return joined(ids)

@@ -19,6 +19,7 @@ import re
 from functools import cache
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,17 +160,19 @@ class PrefixCounter:
         return total, fits
 
 
+# Made once in each Python worker, for all of its tasks.
+@cache
+def _counter(model: Broadcast) -> PrefixCounter:
+    return PrefixCounter(model.value)
+
+
 def token_counts(text: Column, spark: SparkSession, model: bytes, budget: int = 4096) -> Column:
     """A struct for ``text``: ``n_tokens``, and ``fitting_chars`` that can be kept within ``budget`` tokens."""
     shared = spark.sparkContext.broadcast(model)
 
-    @cache
-    def counter() -> PrefixCounter:
-        return PrefixCounter(shared.value)
-
     @F.pandas_udf("n_tokens long, fitting_chars long")
     def counted(texts: pd.Series) -> pd.DataFrame:
-        own = counter()
+        own = _counter(shared)
         return pd.DataFrame([own.count(t, budget) for t in texts], columns=["n_tokens", "fitting_chars"])
 
     return counted(text)
