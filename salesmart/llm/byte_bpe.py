@@ -129,7 +129,7 @@ def replay(parts: list[bytes], single: list[int], merged: dict[int, int]) -> lis
                     if rank not in places:
                         heapq.heappush(order, rank)
                     places[rank].append(todo.pop())
-    ends = [*starts[1:], len(tokens)]
+    ends = [*starts[1:], len(tokens)] if starts else []
     return [[t for t in tokens[a:b] if t >= 0] for a, b in zip(starts, ends, strict=True)]
 
 
