@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections import defaultdict
 from functools import cache
 
 import pandas as pd
@@ -51,6 +52,11 @@ class PrefixCounter:
         if any(SPACE in piece.lstrip(SPACE) for piece in self.scores):
             raise ValueError("the model has tokens across words")
         self.longest = max(map(len, self.scores))
+        # The lengths of the tokens that end with two given characters, longest first.
+        lengths: dict[str, set[int]] = defaultdict(lambda: {1})
+        for piece in self.scores:
+            lengths[piece[-2:]].add(len(piece))
+        self.sizes = {end: tuple(sorted(found, reverse=True)) for end, found in lengths.items()}
         # A character in no longer token ends a word too; a line break is one in most models.
         apart = "" if any("\n" in p and len(p) > 1 for p in self.scores) else "\n"
         self.words = re.compile(f"{SPACE}*[^{SPACE}{apart}]+|{SPACE}+" + f"|{apart}" * bool(apart))
@@ -94,7 +100,10 @@ class PrefixCounter:
         """Fill in the number of tokens and the last token of all further prefixes of ``word``."""
         scores, fits = self.scores, self.fits
         for end in range(len(counts), len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for size in self.sizes.get(word[max(0, end - 2) : end], (1,)):
+                start = end - size
+                if start < 0:
+                    continue
                 token = word[start:end]
                 if token in scores:
                     last = lasts[start]
