@@ -41,18 +41,17 @@ def drop_recurring_lines(
         docs.select(F.col(id_col).alias("id"), F.explode(F.array_distinct(F.split(text_col, "\n", -1))).alias("line"))
         .select("id", _masked(F.col("line")).alias("line"))
         .filter(F.size(F.array_remove(F.split("line", " "), _FIELD)) >= min_words)
+        .select("id", "line", F.xxhash64("line").alias("key"), _leaf(F.col("line"), depth).alias("leaf"))
     )
-    # One row for each different line, with its documents; equal lines of a document count once.
-    different = (
-        lines.groupBy("line").agg(F.count("*").alias("n"))
-        .select("line", "n", _leaf(F.col("line"), depth).alias("leaf"))
-    )
-    different = reliable_checkpoint(different)
+    # Equal lines of a document count once; the text of lines is read again only for leaves that recur.
+    different = reliable_checkpoint(lines.groupBy("key", "leaf").agg(F.count("*").alias("n")))
     leaves = reliable_checkpoint(
         different.groupBy("leaf").agg(F.sum("n").alias("total"), F.count("*").alias("lines"))
-        .filter(F.col("total") >= min_docs)
+        .filter((F.col("total") >= min_docs) & (F.col("lines") > 1)).drop("lines")
+    )
+    varied = reliable_checkpoint(
+        lines.join(leaves, "leaf").groupBy("leaf", "key", "line", "total").agg(F.count("*").alias("n"))
     )
-    varied = different.join(leaves.filter("lines > 1"), "leaf")
     constant = reliable_checkpoint(
         varied.select("leaf", "total", "n", F.posexplode(F.split("line", " ")).alias("at", "word"))
         .groupBy("leaf", "at", "word").agg(F.sum("n").alias("n"), F.first("total").alias("total"))
@@ -66,12 +65,11 @@ def drop_recurring_lines(
         following.groupBy("leaf").agg(F.sum("n").alias("followers")).filter(F.col("followers") >= min_docs)
     )
     recurring = reliable_checkpoint(
-        different.filter(F.col("n") >= min_docs).select("line")
-        .union(following.join(templates, "leaf").select("line")).distinct()
-        .select(F.xxhash64("line").alias("key"))
+        different.filter(F.col("n") >= min_docs).select("key")
+        .union(following.join(templates, "leaf").select("key")).distinct()
     )
     found = (
-        lines.select("id", F.xxhash64("line").alias("key")).join(recurring, "key")
+        lines.select("id", "key").join(recurring, "key")
         .groupBy("id").agg(F.collect_set("key").alias("keys"))
     )
     row = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id")).join(found, "id", "left")
