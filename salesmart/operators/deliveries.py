@@ -168,8 +168,12 @@ def upsert_by_key(current: DataFrame, changes: DataFrame, key: str = "SalesID",
 
 
 def split_by_arrival(raw_sales: DataFrame, cut) -> tuple[DataFrame, DataFrame]:
-    """Rows arriving before ``cut`` and rows arriving on or after it."""
-    day = arrival_date("LandingFile")
+    """Rows arriving before ``cut`` and rows arriving on or after it.
+
+    A row whose landing file names no date belongs to neither, so it fails the job.
+    """
+    undated = F.raise_error(F.concat(F.lit("no arrival date in landing file "), F.coalesce("LandingFile", F.lit("NULL"))))
+    day = F.coalesce(arrival_date("LandingFile"), undated.cast("date"))
     cut_col = F.lit(cut).cast("date")
     return raw_sales.filter(day < cut_col), raw_sales.filter(day >= cut_col)
 

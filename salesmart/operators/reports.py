@@ -127,7 +127,8 @@ def volume_correlation(fct: DataFrame) -> DataFrame:
     agg = fct.groupBy("CategoryName").agg(
         F.sum("Quantity").cast("bigint").alias("units"),
         F.count_if(both).cast("bigint").alias("lines"),
-        F.corr(q, r).alias("corr"),
+        # NULL, not an error, where one of the two doesn't vary.
+        F.try_divide(F.covar_pop(q, r), F.stddev_pop(q) * F.stddev_pop(r)).alias("corr"),
     )
     return agg.select(
         "CategoryName",
@@ -523,7 +524,8 @@ def category_share_by_country(fct: DataFrame) -> DataFrame:
 
 def unsold_products(dim_products: DataFrame, raw_sales: DataFrame) -> DataFrame:
     """Products of the dimension that no sales line refers to."""
-    sold = raw_sales.select(F.col("ProductID").alias("_sold")).filter(F.col("_sold").isNotNull())
+    # Distinct ids collapse a much sold product's lines before they are shuffled.
+    sold = raw_sales.select(F.col("ProductID").alias("_sold")).filter(F.col("_sold").isNotNull()).distinct()
     left = dim_products.filter(F.col("ProductID").isNotNull())
     return (
         left.join(sold, left["ProductID"] == sold["_sold"], "left_anti")

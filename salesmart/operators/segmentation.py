@@ -74,10 +74,11 @@ def customer_clusters(
     k: int = 4,
     as_of: dt.date = dt.date(2025, 7, 1),
     seed: int = 17,
-    max_refinements: int = 50,
-    tolerance: float = 1e-12,
 ) -> DataFrame:
-    """Each buying customer's standardized features, cluster (0..k-1) and centroid."""
+    """Each buying customer's standardized features, cluster (0..k-1) and centroid.
+
+    Centroids move until no customer changes cluster.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -88,7 +89,7 @@ def customer_clusters(
     while len(centers) < k:
         centers.append(centers[-1])
 
-    for _ in range(max_refinements):
+    while True:
         assigned = _assign(points, centers)
         means = _means(assigned, k)
         if any(m is None for m in means):
@@ -97,9 +98,9 @@ def customer_clusters(
             own = F.least(*dists) if len(dists) > 1 else dists[0]
             far = assigned.withColumn("_d", own).orderBy(F.col("_d").desc(), "CustomerID").first()
             means = [m if m is not None else (far.x1, far.x2, far.x3) for m in means]
-        moved = max(abs(a - b) for m, c in zip(means, centers) for a, b in zip(m, c))
+        before = assigned.withColumnRenamed("cluster", "before")
         centers = means
-        if moved <= tolerance:
+        if _assign(before, centers).filter("cluster != before").isEmpty():
             break
 
     assigned = _assign(points, centers)

@@ -18,7 +18,7 @@ from salesmart.operators.reports import REVENUE
 from salesmart.operators.staging import stg_sales
 from salesmart.schemas import SALES
 from salesmart.sources.csv import stream_csv
-from salesmart.sources.tables import reliable_checkpoint
+from salesmart.sources.tables import read_if_present, reliable_checkpoint
 
 
 def _run(query) -> None:
@@ -105,8 +105,10 @@ def _publish_days(invoices_path: str, days_path: str):
             days = [r.sale_date for r in updated.select("sale_date").distinct().collect()]
             if not days:
                 return
-            try:
-                stored = spark.read.parquet(invoices_path).filter(F.col("sale_date").isin(days))
+            stored = read_if_present(lambda: spark.read.parquet(invoices_path))
+            snapshot = updated
+            if stored is not None:
+                stored = stored.filter(F.col("sale_date").isin(days))
                 keys = updated.select(F.col("sale_date").alias("_d"), F.col("TransactionNumber").alias("_t"))
                 kept = stored.join(
                     keys,
@@ -114,8 +116,6 @@ def _publish_days(invoices_path: str, days_path: str):
                     "left_anti",
                 )
                 snapshot = kept.unionByName(updated)
-            except Exception:
-                snapshot = updated
             # Cut the lineage to the stored snapshot before overwriting its partitions; range
             # partitioning by day lets each task write one run of days (few files per day).
             n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -265,15 +265,11 @@ def start_dedup(spark: SparkSession, landing: str, target: str, checkpoint: str,
 
 def read_first_arrivals(spark: SparkSession, target: str) -> DataFrame:
     """Everything the dedup stream has passed downstream so far."""
-    parts = []
-    try:
-        parts.append(spark.read.schema(SALES).parquet(f"{target}/keyed/batch-*"))
-    except Exception:
-        pass
-    try:
-        parts.append(spark.read.schema(SALES).parquet(f"{target}/null_keys"))
-    except Exception:
-        pass
+    found = [
+        read_if_present(lambda path=path: spark.read.schema(SALES).parquet(path))
+        for path in (f"{target}/keyed/batch-*", f"{target}/null_keys")
+    ]
+    parts = [df for df in found if df is not None]
     if not parts:
         return spark.createDataFrame([], SALES)
     out = parts[0]
@@ -300,12 +296,15 @@ def start_late_rows_watermark(
     days still open.
     """
     stream = sales_stream(spark, landing, max_files_per_trigger).filter(F.col("SalesDate").isNotNull())
+    # Sale times have no zone; reading them as UTC keeps days whole in any session's zone.
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("SalesDate"))
+    day = F.floor(F.unix_seconds("window.start") / 86400).cast("int")
     counts = (
-        stream.withColumn("event_time", F.col("SalesDate").cast("timestamp"))
+        stream.withColumn("event_time", F.timestamp_micros(micros))
         .withWatermark("event_time", delay)
         .groupBy(F.window("event_time", "1 day"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
-        .select(F.col("window.start").cast("date").alias("sale_date"), "lines")
+        .select(F.date_add(F.lit("1970-01-01").cast("date"), day).alias("sale_date"), "lines")
     )
     return (
         counts.writeStream.format("parquet")
