@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -35,24 +34,8 @@ _REMEMBERED = 400_000
 _BITS = 24
 
 
-@cache
-def split_pattern() -> re.Pattern:
-    """Letters, numbers and other characters apart, each with one space before it; English contractions; white space.
-
-    The standard module knows no character properties, but its sets of
-    characters are several times faster, so they are spelled out here.
-    """
-    every = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
-
-    def characters(kind: str) -> str:
-        runs = (m.group() for m in regex.finditer(kind + "+", every))
-        return "".join(f"\\U{ord(run[0]):08x}-\\U{ord(run[-1]):08x}" for run in runs)
-
-    letter, number, space = (characters(kind) for kind in (r"\p{L}", r"\p{N}", r"\s"))
-    return re.compile(
-        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
-        f"|[{space}]+(?![^{space}])|[{space}]+"
-    )
+# Letters, numbers and other characters apart, each with one space before it; English contractions; white space.
+SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
 def parse_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
@@ -152,7 +135,7 @@ class Encoder:
         yield from self._encode(block)
 
     def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = [split_pattern().findall(text) for text in texts]
+        split = [SPLIT.findall(text) for text in texts]
         if len(self.known) > _REMEMBERED:
             self.known = {}
         new = list(set(chain.from_iterable(split)).difference(self.known))
