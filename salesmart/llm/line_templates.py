@@ -44,7 +44,8 @@ def drop_recurring_lines(
         .select("id", "line", F.xxhash64("line").alias("key"), _leaf(F.col("line"), depth).alias("leaf"))
     )
     # Equal lines of a document count once; the text of lines is read again only for leaves that recur.
-    different = reliable_checkpoint(lines.groupBy("key", "leaf").agg(F.count("*").alias("n")))
+    placed = reliable_checkpoint(lines.select("id", "key", "leaf"))
+    different = reliable_checkpoint(placed.groupBy("key", "leaf").agg(F.count("*").alias("n")))
     leaves = reliable_checkpoint(
         different.groupBy("leaf").agg(F.sum("n").alias("total"), F.count("*").alias("lines"))
         .filter((F.col("total") >= min_docs) & (F.col("lines") > 1)).drop("lines")
@@ -69,7 +70,7 @@ def drop_recurring_lines(
         .union(following.join(templates, "leaf").select("key")).distinct()
     )
     found = (
-        lines.select("id", "key").join(recurring, "key")
+        placed.select("id", "key").join(recurring, "key")
         .groupBy("id").agg(F.collect_set("key").alias("keys"))
     )
     row = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id")).join(found, "id", "left")
