@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.sources.tables import reliable_checkpoint
+from salesmart.llm.stored import stored
 
 _FIELD = "<*>"
 
@@ -44,16 +44,16 @@ def drop_recurring_lines(
         .select("id", "line", F.xxhash64("line").alias("key"), _leaf(F.col("line"), depth).alias("leaf"))
     )
     # Equal lines of a document count once; the text of lines is read again only for leaves that recur.
-    placed = reliable_checkpoint(lines.select("id", "key", "leaf"))
-    different = reliable_checkpoint(placed.groupBy("key", "leaf").agg(F.count("*").alias("n")))
-    leaves = reliable_checkpoint(
+    placed = stored(lines.select("id", "key", "leaf"))
+    different = stored(placed.groupBy("key", "leaf").agg(F.count("*").alias("n")))
+    leaves = stored(
         different.groupBy("leaf").agg(F.sum("n").alias("total"), F.count("*").alias("lines"))
         .filter((F.col("total") >= min_docs) & (F.col("lines") > 1)).drop("lines")
     )
-    varied = reliable_checkpoint(
+    varied = stored(
         lines.join(leaves, "leaf").groupBy("leaf", "key", "line", "total").agg(F.count("*").alias("n"))
     )
-    constant = reliable_checkpoint(
+    constant = stored(
         varied.select("leaf", "total", "n", F.posexplode(F.split("line", " ")).alias("at", "word"))
         .groupBy("leaf", "at", "word").agg(F.sum("n").alias("n"), F.first("total").alias("total"))
         .filter(F.col("n") > F.col("total") / 2)
@@ -62,10 +62,10 @@ def drop_recurring_lines(
     words = F.split("line", " ")
     agreeing = F.size(F.filter(F.transform(words, lambda w, i: F.col("template")[i] == w), lambda same: same))
     following = varied.join(constant, "leaf").filter(agreeing >= similarity * F.size(words))
-    templates = reliable_checkpoint(
+    templates = stored(
         following.groupBy("leaf").agg(F.sum("n").alias("followers")).filter(F.col("followers") >= min_docs)
     )
-    recurring = reliable_checkpoint(
+    recurring = stored(
         different.filter(F.col("n") >= min_docs).select("key")
         .union(following.join(templates, "leaf").select("key")).distinct()
     )

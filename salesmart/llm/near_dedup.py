@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import components
+from salesmart.llm.stored import stored
 from salesmart.llm.words import mix, windows, word_hashes
-from salesmart.sources.tables import reliable_checkpoint
 
 COORDINATES = 64
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -108,7 +108,7 @@ def _linked(texts: list[str], sides: np.ndarray, words: int, percent: int) -> It
 
 def _confirmed(docs: DataFrame, near: DataFrame, words: int, percent: int, block: int) -> DataFrame:
     """Links (a, b) between documents of the same neighbourhood, confirmed on full sets."""
-    sizes = reliable_checkpoint(near.groupBy("component").agg(F.count("*").alias("size")))
+    sizes = stored(near.groupBy("component").agg(F.count("*").alias("size")))
     total = sizes.agg(F.sum("size")).first()[0] or 0
     tasks = total // block + 1
     parts = F.ceil(F.col("size") / block).cast("int")
@@ -148,14 +148,14 @@ def near_duplicates(
     repeats. Other columns of ``docs`` are not read.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = reliable_checkpoint(_features(docs, shingle_words, COORDINATES - agree + 1))
+    found = stored(_features(docs, shingle_words, COORDINATES - agree + 1))
     keys = ["n_shingles", "k1", "k2"]
     filled = found.filter("n_shingles > 0")
-    classes = reliable_checkpoint(
+    classes = stored(
         filled.groupBy(*keys).agg(F.min(F.struct("doc_id", "posted")).alias("first")).select(*keys, "first.*")
     )
     postings = classes.select("doc_id", F.posexplode("posted").alias("at", "value"))
-    lists = reliable_checkpoint(
+    lists = stored(
         postings.groupBy("at", "value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .filter("first < last")
     )
@@ -165,9 +165,9 @@ def near_duplicates(
         .groupBy(F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b"))
         .count().filter(F.col("count") >= collisions)
     )
-    near = reliable_checkpoint(components(met.select("a", "b")))
+    near = stored(components(met.select("a", "b")))
     joined = components(_confirmed(docs, near, shingle_words, percent, block))
-    named = reliable_checkpoint(
+    named = stored(
         classes.join(joined, F.col("doc_id") == F.col("node"), "left")
         .select(*keys, F.coalesce("component", "doc_id").alias("component_id"))
     )

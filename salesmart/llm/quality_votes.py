@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.sources.tables import reliable_checkpoint
+from salesmart.llm.stored import stored
 
 _WINDOW = 5
 
@@ -144,7 +144,7 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lea
     """
     votes = rule_votes()
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    found = reliable_checkpoint(
+    found = stored(
         text_statistics(docs, id_col, text_col).withColumn("base_failed", failed)
     )
     rows = (

@@ -29,8 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.stored import stored
 from salesmart.llm.words import range_hashes, rows_per_document, spans, text_bytes, windows, word_hashes
-from salesmart.sources.tables import reliable_checkpoint
 
 
 def anchors(hashes: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,24 +72,24 @@ def repeats(
         lambda batches: rows_per_document(batches, stretches, ["anchor", "stretch"]),
         "doc_id long, anchor long, stretch long",
     )
-    shared = reliable_checkpoint(
+    shared = stored(
         found.groupBy("anchor")
         .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
              (F.min("stretch") == F.max("stretch")).alias("alike"))
         .filter("first_doc < last_doc").drop("last_doc")
     )
-    by_doc = reliable_checkpoint(
+    by_doc = stored(
         found.select("doc_id", "anchor").join(shared, "anchor").filter("doc_id > first_doc or not alike")
         .groupBy("doc_id")
         .agg(F.collect_set(F.when(F.col("alike"), F.col("anchor"))).alias("sure"),
              F.collect_set(F.when(~F.col("alike"), F.col("anchor"))).alias("unsure"))
     )
-    single = reliable_checkpoint(
+    single = stored(
         docs.join(by_doc.filter(F.size("unsure") > 0).select("doc_id", "unsure"), "doc_id")
         .select("doc_id", "text", "unsure")
         .mapInArrow(lambda batches: rows_per_document(batches, open_windows, ["passage"]), "doc_id long, passage long")
     )
-    again = reliable_checkpoint(
+    again = stored(
         single.groupBy("passage").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
         .filter("first_doc < last_doc").drop("last_doc")
     )

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.sources.tables import reliable_checkpoint
+from salesmart.llm.stored import stored
 
 _MAGIC = b"\x1f\x8b\x08"
 _EMPTY_MEMBER = zlib.compressobj(wbits=31).flush()
@@ -78,7 +78,7 @@ def write(
         F.col(id_col).cast("long").alias("page"), F.col(url_col).alias("url"),
         F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
-    first = reliable_checkpoint(
+    first = stored(
         pages.filter(F.length("payload") >= least_bytes).groupBy("digest")
         .agg(F.min("page").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     )
