@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.sources.tables import stored
+
 
 def basket_items(sales: DataFrame, basket: str = "TransactionNumber", item: str = "ProductID") -> DataFrame:
     """Distinct (basket, item) pairs with both present."""
@@ -33,7 +35,7 @@ def pair_affinity(sales: DataFrame, min_count: int = 5, slice_size: int = 256) -
     items = basket_items(sales)
     n_baskets = items.select("basket").distinct().count()
     item_counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("n_item"))
-    frequent = item_counts.filter(F.col("n_item") >= min_count)
+    frequent = stored(item_counts.filter(F.col("n_item") >= min_count))
     kept = items.join(frequent.select("item"), "item")
     sizes = kept.groupBy("basket").agg(F.count(F.lit(1)).alias("_m"))
     kept = kept.join(sizes.filter(F.col("_m") >= 2), "basket").withColumn(

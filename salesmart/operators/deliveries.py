@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.schemas import KEYS
+from salesmart.sources.tables import stored
 
 
 class ConflictingDeliveryError(RuntimeError):
@@ -231,7 +232,7 @@ def prices_at_sale(sales: DataFrame, products: DataFrame) -> DataFrame:
     most one period, so no row is multiplied and no ranking is needed.
     """
     s = sales.filter(F.col("SalesDate").isNotNull() & F.col("ProductID").isNotNull())
-    p = price_periods(products).alias("pp")
+    p = stored(price_periods(products)).alias("pp")
     cond = (
         (s["ProductID"] == F.col("pp.ProductID"))
         & (F.col("pp.valid_from").isNull() | (F.col("pp.valid_from") <= s["SalesDate"]))
@@ -281,20 +282,16 @@ def price_change_impact(sales: DataFrame, products: DataFrame) -> DataFrame:
     NULL revenues.
     """
     s = sales.filter(F.col("SalesDate").isNotNull() & F.col("ProductID").isNotNull())
-    periods = price_periods(products)
-    p = periods.alias("pp")
+    latest = F.max(F.when(F.col("valid_to").isNull(), F.col("Price"))).over(Window.partitionBy("ProductID"))
+    p = stored(price_periods(products).withColumn("current_price", latest)).alias("pp")
     cond = (
         (s["ProductID"] == F.col("pp.ProductID"))
         & (F.col("pp.valid_from").isNull() | (F.col("pp.valid_from") <= s["SalesDate"]))
         & (F.col("pp.valid_to").isNull() | (s["SalesDate"] < F.col("pp.valid_to")))
     )
-    priced = s.join(p, cond, "left").select(
-        s["ProductID"], s["Quantity"], s["Discount"], F.col("pp.Price").alias("unit_price")
+    j = s.join(p, cond, "left").select(
+        s["ProductID"], s["Quantity"], s["Discount"], F.col("pp.Price").alias("unit_price"), "current_price"
     )
-    today = periods.filter(F.col("valid_to").isNull()).select(
-        F.col("ProductID").alias("_pid"), F.col("Price").alias("current_price")
-    )
-    j = priced.join(today, priced["ProductID"] == today["_pid"], "left")
     factor = F.col("Quantity") * (F.lit(1) - F.col("Discount"))
     agg = j.groupBy("ProductID").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),

@@ -1,28 +1,33 @@
 """Enrichment from small seed tables, by key or by half-open value band.
 
-A seed is broadcast only after its row count has been checked against
-``max_broadcast_rows``. A larger seed takes another path: a key lookup
-becomes an ordinary shuffle join, and a band lookup becomes an equi-join on
+The seed of a band lookup is broadcast only after its row count has been
+checked against ``max_broadcast_rows``; a larger one becomes an equi-join on
 value buckets (each band is listed under every bucket it overlaps), so no
 non-equi join ever runs without a broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
 
 
-def seed_lookup(
-    df: DataFrame, seed: DataFrame, on: str | Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Left join ``df`` to ``seed`` on key column(s) ``on``; broadcast when the seed is small."""
-    small = seed.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    return df.join(F.broadcast(seed) if small else seed, on, "left")
+class RepeatedSeedKeyError(ValueError):
+    """A seed table holds a key twice, which would multiply the rows that it enriches."""
+
+
+def seed_lookup(df: DataFrame, seed: DataFrame, on: str) -> DataFrame:
+    """``df`` with the columns of the ``seed`` row that has the same ``on``, NULL where none has.
+
+    Text compares exactly. A key that the seed holds twice fails the job.
+    Spark broadcasts a small seed by its size.
+    """
+    repeated = seed.filter(F.col(on).isNotNull()).groupBy(on).count().filter("count > 1").first()
+    if repeated is not None:
+        raise RepeatedSeedKeyError(f"{on} {repeated[on]} comes {repeated['count']} times in the seed")
+    return df.join(seed, on, "left")
 
 
 def band_lookup(

@@ -13,13 +13,14 @@ a tenth of all lines, the walk-in customer, NULL keys).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions import full_name, gross_revenue, net_revenue, period_start
-from salesmart.operators.staging import resolve_as_of, stage_all
+from salesmart.operators.staging import staging_builders
 
 LOCATION_COLUMNS = ("CityID", "CityName", "CountryID", "CountryName", "CountryCode", "Zipcode")
 
@@ -71,28 +72,14 @@ def _row_bytes(df: DataFrame):
     return (sum(parts[1:], parts[0]) if parts else F.lit(0)) + F.lit(16)
 
 
-def measured_bytes(df: DataFrame, max_bytes: int | None = None) -> int | None:
-    """Bytes of ``df``'s values; with ``max_bytes``, None as soon as the table is known to be larger.
-
-    Every row counts at least 16 bytes, so only the first ``max_bytes / 16 + 1``
-    rows are ever read: more rows than that already prove the table too large.
-    """
-    scope = df if max_bytes is None else df.limit(max_bytes // 16 + 1)
-    row = scope.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df).cast("long")).alias("b")).first()
-    if max_bytes is not None and row["n"] > max_bytes // 16:
-        return None
-    return int(row["b"] or 0)
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of ``df``'s values, summed where the rows are."""
+    return int(df.agg(F.sum(_row_bytes(df).cast("long"))).first()[0] or 0)
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``df`` marked for broadcast when its measured size is at most ``max_bytes``; else unchanged.
-
-    The measurement is one job over at most ``max_bytes / 16 + 1`` rows.
-    """
-    if max_bytes <= 0:
-        return df
-    size = measured_bytes(df, max_bytes)
-    return F.broadcast(df) if size is not None and size <= max_bytes else df
+    """``df`` marked for broadcast when its measured size is at most ``max_bytes``; else unchanged."""
+    return F.broadcast(df) if max_bytes > 0 and measured_bytes(df) <= max_bytes else df
 
 
 # Marker columns that are NULL exactly when a fact row found no dimension row.
@@ -233,21 +220,42 @@ def fct_sales(stg_sales: DataFrame, customers: DataFrame, products: DataFrame, e
     return fact_with_matches(stg_sales, customers, products, employees).select(*FACT_COLUMNS)
 
 
-def build_models(raw, as_of: dt.datetime | dt.date | str | None = None) -> dict[str, DataFrame]:
-    """Staged tables, locations, the three dimensions and the fact from raw tables, all lazy.
+class Models(Mapping):
+    """Models by name, each built when it is first asked for."""
+
+    def __init__(self, builders: Mapping[str, Callable[[], DataFrame]]):
+        self._builders = dict(builders)
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def build_models(raw, as_of: dt.datetime | dt.date | str | None = None) -> Models:
+    """Staged tables, locations, the three dimensions and the fact from raw tables.
 
     ``raw`` maps raw table names to DataFrames. ``as_of`` is read once for the
     whole build.
     """
-    as_of = resolve_as_of(as_of)
-    models = stage_all(raw, as_of)
-    locs = locations(models["stg_cities"], models["stg_countries"])
-    models["locations"] = locs
-    models["dim_customers"] = dim_customers(models["stg_customers"], locs)
-    models["dim_employees"] = dim_employees(models["stg_employees"], locs)
-    models["dim_products"] = dim_products(models["stg_products"], models["stg_categories"])
-    models["fct_matches"] = fact_with_matches(
-        models["stg_sales"], models["dim_customers"], models["dim_products"], models["dim_employees"]
+    built = Models(
+        staging_builders(raw, as_of)
+        | {
+            "locations": lambda: locations(built["stg_cities"], built["stg_countries"]),
+            "dim_customers": lambda: dim_customers(built["stg_customers"], built["locations"]),
+            "dim_employees": lambda: dim_employees(built["stg_employees"], built["locations"]),
+            "dim_products": lambda: dim_products(built["stg_products"], built["stg_categories"]),
+            "fct_matches": lambda: fact_with_matches(
+                built["stg_sales"], built["dim_customers"], built["dim_products"], built["dim_employees"]
+            ),
+            "fct_sales": lambda: built["fct_matches"].select(*FACT_COLUMNS),
+        }
     )
-    models["fct_sales"] = models["fct_matches"].select(*FACT_COLUMNS)
-    return models
+    return built

@@ -7,8 +7,8 @@ take any Column predicate; a NULL outcome passes.
 
 The suite evaluates all declared checks with as few scans as possible:
 every row-level check of one model is a single aggregate of ``count_if``
-columns, relationship checks reuse the fact's match markers, and only the
-small report (one row per check) reaches the driver.
+columns, the fact's own relationship checks reuse its match markers, and only
+the small report (one row per check) reaches the driver.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.marts import MATCH_COLUMNS
+from salesmart.sources.tables import stored
 
 UNIQUE = "unique"
 NOT_NULL = "not_null"
@@ -43,6 +44,8 @@ class Check:
     kind: str
     # For relationships: (parent model, parent column).
     parent: tuple[str, str] | None = None
+    # For a custom check, whose name is its kind: the SQL condition that every row must meet.
+    rule: str | None = None
 
 
 # ----------------------------------------------------------------- single checks
@@ -265,7 +268,7 @@ def _condition(chk: Check) -> Column:
     if chk.kind == RELATIONSHIPS:
         name = FACT_RELATIONSHIPS[chk.column][0]
         return F.col(chk.column).isNotNull() & F.col(MATCH_COLUMNS[name]).isNull()
-    raise ValueError(chk.kind)
+    return ~F.coalesce(F.expr(chk.rule), F.lit(True))
 
 
 def _model_counts(df: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame:
@@ -308,39 +311,68 @@ def _model_counts(df: DataFrame, model: str, checks: Sequence[Check]) -> DataFra
     return wide.select(stacked.alias("r")).select(F.lit(model).alias("model"), "r.*")
 
 
-def check_report(models: Mapping[str, DataFrame], model_names: Sequence[str] | None = None) -> DataFrame:
-    """Failures of every declared check of ``model_names`` (all by default).
+def _missing_references(child: DataFrame, parent: DataFrame, chk: Check) -> DataFrame:
+    """The report row of a relationship check: values are counted first, so a hot one is a single row in the join."""
+    used = child.groupBy(F.col(chk.column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    known = parent.select(F.col(chk.parent[1]).alias("_known"))
+    missing = used.filter("_value IS NOT NULL").join(known, F.col("_value") == F.col("_known"), "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("failures")).select(
+        F.lit(chk.model).alias("model"),
+        F.lit(chk.column).alias("column_name"),
+        F.lit(chk.kind).alias("check_name"),
+        "failures",
+    )
+
+
+def _validate(models: Mapping[str, DataFrame], chk: Check) -> None:
+    if chk.rule is None and chk.kind not in (UNIQUE, NOT_NULL, NON_NEGATIVE, RELATIONSHIPS):
+        raise ValueError(f"unknown kind of check: {chk.kind}")
+    if chk.kind == RELATIONSHIPS and chk.parent is None:
+        raise ValueError(f"relationships check of {chk.model}.{chk.column} names no parent")
+    for model, column in [(chk.model, chk.column)] + ([chk.parent] if chk.parent else []):
+        if model not in models:
+            raise ValueError(f"check of unknown model {model}")
+        if column not in models[model].columns:
+            raise ValueError(f"check of unknown column {model}.{column}")
+
+
+def check_report(
+    models: Mapping[str, DataFrame],
+    model_names: Sequence[str] | None = None,
+    checks: Sequence[Check] | None = None,
+) -> DataFrame:
+    """Failures of every check in ``checks`` (default: the declared ones) on ``model_names`` (default: all).
 
-    ``models`` maps model names to DataFrames; the fact entry used for
-    relationship checks is ``fct_matches`` (the fact with match markers),
-    falling back to ``fct_sales`` joined to the dimensions.
+    ``models`` maps model names to DataFrames. With an entry ``fct_matches``
+    (the fact with match markers) the fact's references to its dimensions are
+    checked in the same pass as its other columns.
     """
-    checks = declared_checks()
-    wanted = list(dict.fromkeys(model_names or [c.model for c in checks]))
+    checks = [c for c in checks or declared_checks() if model_names is None or c.model in model_names]
     parts = []
-    for model in wanted:
+    for model in dict.fromkeys(c.model for c in checks):
         mine = [c for c in checks if c.model == model]
-        if model == "fct_sales":
-            df = models.get("fct_matches")
-            if df is None:
-                df = _fact_with_markers(models)
-        else:
-            df = models[model]
-        parts.append(_model_counts(df, model, mine))
-    report = _union(parts)
-    return report.select(
+        for c in mine:
+            _validate(models, c)
+        marked = model == "fct_sales" and "fct_matches" in models
+        df = models["fct_matches" if marked else model]
+        uniques = [c for c in mine if c.kind == UNIQUE]
+        references = [
+            c for c in mine
+            if c.kind == RELATIONSHIPS
+            and not (marked and FACT_RELATIONSHIPS.get(c.column, ())[1:] == c.parent)
+        ]
+        # The first unique check shares its pass with the checks of single rows.
+        apart = uniques[1:] + references
+        together = [c for c in mine if c not in apart]
+        if together:
+            parts.append(_model_counts(df, model, together))
+        parts += [_model_counts(df, model, [c]) for c in uniques[1:]]
+        parts += [_missing_references(df, models[c.parent[0]], c) for c in references]
+    return _union(parts).select(
         "model", "column_name", "check_name", "failures", (F.col("failures") == 0).alias("passed")
     )
 
 
-def _fact_with_markers(models: Mapping[str, DataFrame]) -> DataFrame:
-    fct = models["fct_sales"]
-    for col, (name, parent, field) in FACT_RELATIONSHIPS.items():
-        keys = models[parent].select(F.col(field).alias("_k")).distinct().withColumn(MATCH_COLUMNS[name], F.lit(True))
-        fct = fct.join(keys, fct[col] == keys["_k"], "left").drop("_k")
-    return fct
-
-
 def enforce(report: DataFrame, report_only: bool = False) -> list[tuple[str, str, str, int]]:
     """Collect the (small) report; raise ``DataQualityError`` on any failure unless ``report_only``."""
     rows = report.collect()
@@ -369,8 +401,9 @@ def quarantine_flags(
     """Every raw sales row with the sorted codes of all sales checks it breaks.
 
     Duplicate keys come from a grouped count joined back (map-side partial
-    counts, no window over a possibly hot key); unknown references from
-    left joins to the distinct parent keys.
+    counts, no window over a possibly hot key). The ids that no parent has
+    are found among the distinct ids first; the sales are joined to these few
+    only.
     """
     dup_keys = (
         raw_sales.select("SalesID")
@@ -387,36 +420,29 @@ def quarantine_flags(
         "salesperson": (employees, "EmployeeID", "SalesPersonID"),
     }
     for name, (parent, field, col) in refs.items():
-        keys = parent.select(F.col(field).alias(f"_{name}_key")).filter(F.col(f"_{name}_key").isNotNull()).distinct()
-        keys = keys.withColumn(f"_{name}_known", F.lit(True))
-        df = df.join(keys, df[col] == keys[f"_{name}_key"], "left")
+        used = raw_sales.select(F.col(col).alias(f"_{name}_unknown")).dropna().distinct()
+        unknown = stored(used.join(parent, used[f"_{name}_unknown"] == parent[field], "left_anti"))
+        df = df.join(unknown, df[col] == unknown[f"_{name}_unknown"], "left")
     codes = [F.when(F.col("_dup").isNotNull(), F.lit("duplicate_key"))]
     codes += [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in QUARANTINE_NULL_COLUMNS]
     codes += [
         F.when(F.col("Quantity") < 0, F.lit("negative_Quantity")),
         F.when(F.col("Discount") < 0, F.lit("negative_Discount")),
     ]
-    for name, (_, _, col) in refs.items():
-        codes.append(F.when(F.col(col).isNotNull() & F.col(f"_{name}_known").isNull(), F.lit(f"unknown_{name}")))
+    for name in refs:
+        codes.append(F.when(F.col(f"_{name}_unknown").isNotNull(), F.lit(f"unknown_{name}")))
     reasons = F.array_sort(F.array_distinct(F.filter(F.array(*codes), lambda x: x.isNotNull())))
     out_cols = [F.col(c) for c in raw_sales.columns]
     return df.select(*out_cols, reasons.alias("reasons")).withColumn("quarantined", F.size("reasons") > 0)
 
 
 def write_quarantine(flagged: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write flagged sales once to a new ``path``, split by ``quarantined``; return (clean, quarantined).
+    """Write flagged sales as two new tables under ``path`` and return them: clean_sales and quarantined_sales.
 
-    One pass writes both tables: the clean table is the ``quarantined=false``
-    partition (without reasons) and the quarantine table the
-    ``quarantined=true`` partition with every reason.
+    The clean table has the columns of the raw sales; the other one also has
+    the reasons of each row.
     """
-    flagged.write.mode("errorifexists").partitionBy("quarantined").parquet(path)
-    stored = read_quarantine_table(flagged.sparkSession, path)
-    clean = stored.filter(~F.col("quarantined")).drop("reasons", "quarantined")
-    bad = stored.filter(F.col("quarantined"))
-    return clean, bad
-
-
-def read_quarantine_table(spark, path: str) -> DataFrame:
-    """All rows written by ``write_quarantine``, with ``quarantined`` as a boolean again."""
-    return spark.read.parquet(path).withColumn("quarantined", F.col("quarantined").cast("boolean"))
+    clean, bad = f"{path}/clean_sales", f"{path}/quarantined_sales"
+    flagged.filter(~F.col("quarantined")).drop("reasons", "quarantined").write.parquet(clean)
+    flagged.filter("quarantined").drop("quarantined").write.parquet(bad)
+    return flagged.sparkSession.read.parquet(clean), flagged.sparkSession.read.parquet(bad)

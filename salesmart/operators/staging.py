@@ -8,6 +8,7 @@ whatever reads it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -127,16 +128,20 @@ def stg_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def stage_all(raw, as_of=None) -> dict[str, DataFrame]:
-    """All seven staged tables from a mapping of raw tables, keyed by model name."""
+def staging_builders(raw, as_of=None) -> dict[str, Callable[[], DataFrame]]:
+    """For each staged table's name, a function that builds it from a mapping of raw tables."""
     as_of = resolve_as_of(as_of)
     return {
-        "stg_countries": stg_countries(raw["countries"]),
-        "stg_cities": stg_cities(raw["cities"]),
-        "stg_categories": stg_categories(raw["categories"]),
-        "stg_products": stg_products(raw["products"]),
-        "stg_customers": stg_customers(raw["customers"]),
-        "stg_employees": stg_employees(raw["employees"], as_of),
-        "stg_sales": stg_sales(raw["sales_records"]),
+        "stg_countries": lambda: stg_countries(raw["countries"]),
+        "stg_cities": lambda: stg_cities(raw["cities"]),
+        "stg_categories": lambda: stg_categories(raw["categories"]),
+        "stg_products": lambda: stg_products(raw["products"]),
+        "stg_customers": lambda: stg_customers(raw["customers"]),
+        "stg_employees": lambda: stg_employees(raw["employees"], as_of),
+        "stg_sales": lambda: stg_sales(raw["sales_records"]),
     }
 
+
+def stage_all(raw, as_of=None) -> dict[str, DataFrame]:
+    """All seven staged tables from a mapping of raw tables, keyed by model name."""
+    return {name: build() for name, build in staging_builders(raw, as_of).items()}

@@ -24,14 +24,21 @@ def main(argv: list[str] | None = None) -> int:
     d = sub.add_parser("daily", help="build and publish the marts")
     d.add_argument("--raw", required=True, help="folder of raw tables (<table>.parquet)")
     d.add_argument("--out", required=True, help="folder the marts are published to")
-    d.add_argument("--as-of", help="run time for future-date checks (default: now)")
-    d.add_argument("--report-only", action="store_true", help="publish even when a data check fails")
+    new = sub.add_parser("land", help="load new landing files, then build and publish the marts")
+    new.add_argument("--landing", required=True, help="folder of the seven landing folders")
+    new.add_argument("--out", required=True, help="folder for raw tables, load progress and marts")
+    for job in (d, new):
+        job.add_argument("--as-of", help="run time for future-date checks (default: now)")
+        job.add_argument("--report-only", action="store_true", help="publish even when a data check fails")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("salesmart-daily").getOrCreate()
     as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else None
     try:
-        daily.build_marts(spark, args.raw, args.out, as_of=as_of, report_only=args.report_only)
+        if args.job == "land":
+            daily.landing_to_marts(spark, args.landing, args.out, as_of, args.report_only)
+        else:
+            daily.build_marts(spark, args.raw, args.out, as_of, args.report_only)
     except DataQualityError as exc:
         print(exc, file=sys.stderr)
         return 1

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import quality
 from salesmart.plans.models import models
@@ -43,6 +46,28 @@ def quarantine_bad_sales(spark: SparkSession, raw_dir: str, out_dir: str | None
     """Split raw sales into a clean table and a quarantine table; return every row with its reasons."""
     raw = raw_tables(spark, raw_dir)
     flagged = quality.quarantine_flags(raw["sales_records"], raw["customers"], raw["products"], raw["employees"])
-    path = out_dir or new_work_dir(spark, "quarantine_bad_sales")
-    quality.write_quarantine(flagged, path)
-    return quality.read_quarantine_table(spark, path).select(*flagged.columns)
+    clean, bad = quality.write_quarantine(flagged, out_dir or new_work_dir(spark, "quarantine_bad_sales"))
+    clean = clean.withColumn("reasons", F.array().cast("array<string>")).withColumn("quarantined", F.lit(False))
+    return clean.unionByName(bad.withColumn("quarantined", F.lit(True)))
+
+
+# Checks that hold beyond the built-in ones: codes, references below the fact, and formats.
+FURTHER_CHECKS = (
+    quality.Check("stg_countries", "CountryCode", quality.UNIQUE),
+    quality.Check("fct_sales", "NetRevenue", quality.NON_NEGATIVE),
+    quality.Check("stg_cities", "CountryID", quality.RELATIONSHIPS, ("stg_countries", "CountryID")),
+    quality.Check("stg_customers", "CityID", quality.RELATIONSHIPS, ("locations", "CityID")),
+    quality.Check("stg_products", "CategoryID", quality.RELATIONSHIPS, ("stg_categories", "CategoryID")),
+    quality.Check("stg_sales", "Discount", "fraction", rule="Discount BETWEEN 0 AND 1"),
+    quality.Check("stg_cities", "Zipcode", "zip_format", rule=r"Zipcode RLIKE '^[0-9]{5}(-[0-9]{4})?\\z'"),
+)
+
+
+def declared_check_suite(
+    spark: SparkSession, raw_dir: str, added: Sequence[quality.Check] = FURTHER_CHECKS, report_only: bool = True
+) -> DataFrame:
+    """The built-in checks and the ``added`` ones, one report row each; a failure raises unless ``report_only``."""
+    report = quality.check_report(models(spark, raw_dir), checks=[*quality.declared_checks(), *added])
+    if not report_only:
+        quality.enforce(report)
+    return report

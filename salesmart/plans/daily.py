@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from salesmart.operators import incremental, marts, quality
 from salesmart.operators.staging import resolve_as_of, stage_all
 from salesmart.plans.models import DEFAULT_AS_OF, models
+from salesmart.schemas import RAW_TABLES
+from salesmart.sources.csv import load_entities, read_loaded
 from salesmart.sources.publish import publish_table, read_published
-from salesmart.sources.tables import as_view, new_work_dir, raw_tables
+from salesmart.sources.tables import as_view, new_work_dir, raw_tables, source
 
 MART_TABLES = ("dim_customers", "dim_employees", "dim_products", "fct_sales")
 
@@ -29,13 +32,14 @@ def publish_all(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str)
 
 def build_marts(
     spark: SparkSession,
-    raw_dir: str,
+    raw: str | Mapping[str, DataFrame],
     out_dir: str,
     as_of: dt.datetime | dt.date | str | None = None,
     report_only: bool = False,
 ) -> dict[str, DataFrame]:
     """Stage, check, build and publish the four mart tables; return them as published.
 
+    ``raw`` is the folder of raw tables or the tables by name.
     ``as_of`` (default: now) is read once and used by the whole run. The
     staging checks run first: unless ``report_only``, a failure stops the
     run before any mart is written. The dimensions are published, the fact
@@ -44,7 +48,8 @@ def build_marts(
     after writing. The 46-row check report is published as ``check_report``.
     """
     as_of = resolve_as_of(as_of)
-    raw = raw_tables(spark, raw_dir)
+    if isinstance(raw, str):
+        raw = raw_tables(spark, raw)
     staged = stage_all(raw, as_of)
     for name, df in staged.items():
         as_view(df, name)
@@ -92,42 +97,56 @@ def daily_mart_build(
     return build_marts(spark, raw_dir, out, as_of, report_only)["fct_sales"]
 
 
+def landing_to_marts(
+    spark: SparkSession,
+    landing_root: str,
+    out_dir: str,
+    as_of: dt.datetime | dt.date | str | None = None,
+    report_only: bool = False,
+) -> DataFrame:
+    """Load the new files of all landing folders, then build and publish the marts; return the published fact.
+
+    Raw tables, load progress and marts live in ``raw``, ``progress`` and
+    ``marts`` under ``out_dir``. A load that fails stops the run before any
+    model is built; the next run takes up its files again.
+    """
+    root = out_dir.rstrip("/")
+    load_entities(spark, landing_root, f"{root}/raw", f"{root}/progress")
+    raw = {name: read_loaded(spark, f"{root}/raw/{name}", schema) for name, schema in RAW_TABLES.items()}
+    return build_marts(spark, raw, f"{root}/marts", as_of, report_only)["fct_sales"]
+
+
 def publish_fact_by_month(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the fact partitioned by ``SalesMonthKey`` ('yyyy-MM'), replacing the table as a whole."""
     target = out_dir or new_work_dir(spark, "publish_fact_by_month")
     fct = models(spark, raw_dir)["fct_sales"]
     keyed = fct.withColumn("SalesMonthKey", F.date_format("SalesMonth", "yyyy-MM"))
+    # Neighbouring tasks share a month at most, so each month gets a few files.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = keyed.repartitionByRange(parts, "SalesMonthKey", "SalesID")
     publish_table(keyed, target, partition_by=["SalesMonthKey"])
     return read_published(spark, target).select(*keyed.columns)
 
 
 def fact_incremental_merge(
-    spark: SparkSession,
-    raw_dir: str,
-    out_dir: str | None = None,
-    daily_days: int = 7,
-    as_of=DEFAULT_AS_OF,
+    spark: SparkSession, raw_dir: str, out_dir: str | None = None, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
     """Keep the fact current by merging each arrival day's lines by SalesID; return the current fact.
 
-    A new store is first caught up in one pass for all but the last
-    ``daily_days`` arrival days; those are then merged one day at a time,
-    in order, writing the store after each day, as the daily run does.
+    Every arrival day of the raw sales is merged in order, and the store is
+    written after each.
     """
-    root = out_dir or new_work_dir(spark, "fact_incremental_merge")
-    store = f"{root.rstrip('/')}/fct_sales"
+    root = (out_dir or new_work_dir(spark, "fact_incremental_merge")).rstrip("/")
+    store = f"{root}/fct_sales"
     m = models(spark, raw_dir, as_of)
-    raw_sales = raw_tables(spark, raw_dir)["sales_records"]
+    raw_sales = source(spark, raw_dir, "sales_records")
     days = incremental.arrival_days(raw_sales)
-    # The dimensions as they are now, written once, measured once and read by every day's merge.
+    if not days:
+        return m["fct_sales"]
+    # The dimensions as they are now, written once and read by every day's merge.
     names = ("dim_customers", "dim_products", "dim_employees")
     published = publish_all(spark, {n: m[n] for n in names}, root)
     dims = [marts.broadcast_if_small(published[n]) for n in names]
-    split = max(len(days) - daily_days, 0)
-    if split:
-        incremental.catch_up(raw_sales, *dims, store, until=days[split - 1], max_broadcast_bytes=0)
-    for day in days[split:]:
-        incremental.merge_day(spark, raw_sales, *dims, store, day, max_broadcast_bytes=0)
-    if not days:
-        return m["fct_sales"].limit(0)
+    for arrived in days:
+        incremental.merge_day(raw_sales, *dims, store, arrived)
     return incremental.current_fact(spark, store)

@@ -19,7 +19,7 @@ from salesmart.sources.tables import raw_tables
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
-def models(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def models(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF) -> marts.Models:
     """Every staged table, locations, the dimensions and the fact over ``raw_dir``."""
     return marts.build_models(raw_tables(spark, raw_dir), as_of)
 

@@ -130,6 +130,19 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table in the shared work folder and read back, which cuts its lineage.
+
+    Like a checkpoint it survives lost executors. Its columns are compressed,
+    later steps read only those that they use, and Spark knows its size: it
+    broadcasts a small side of a join by itself, and splits the hot keys of
+    a join with a larger one.
+    """
+    path = new_work_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under ``work_root`` for one run of job ``name``."""
     return f"{work_root(spark)}/salesmart/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,15 +1,21 @@
 """The daily job, month-partitioned publishing and the incremental merge."""
 
 import datetime as dt
+import os
 import tempfile
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from salesmart.operators import incremental, quality
+from salesmart.operators import deliveries, incremental, quality
+from salesmart.operators.marts import FACT_COLUMNS, fct_sales
+from salesmart.operators.staging import stg_sales
 from salesmart.plans import daily, daily_sql, models
+from salesmart.schemas import ENTITY_FOLDERS, RAW_TABLES
+from salesmart.sources.csv import write_csv
 from salesmart.sources.publish import current_version, read_published
-from salesmart.sources.tables import raw_tables
-from tests.helpers import assert_matches_sql, assert_same_bag, rows_of_spark
+from tests.helpers import assert_matches_sql, assert_same_bag, rows_of_duck, rows_of_spark
 
 
 def _tmp():
@@ -49,26 +55,80 @@ def test_publish_by_month(spark, sf0001):
     assert "1200-01" in {r[0] for r in again.select("SalesMonthKey").distinct().collect()}
 
 
-def test_incremental_merge_equals_fact_of_latest_versions(spark, sf0001):
-    assert_matches_sql(daily.fact_incremental_merge(spark, sf0001, _tmp()), sf0001, daily_sql.FACT_INCREMENTAL_MERGE_SQL)
-
-
-def test_merge_day_is_idempotent_and_matches_catch_up(spark, sf0001):
-    m = models.models(spark, sf0001)
-    dims = (m["dim_customers"], m["dim_products"], m["dim_employees"])
-    raw = raw_tables(spark, sf0001)["sales_records"]
+@pytest.fixture
+def early_raw(spark, sf0001):
+    """A folder of raw tables whose sales are those of the first arrival days, with a line re-sent on the last."""
+    raw = spark.read.parquet(f"{sf0001}/sales_records.parquet").filter("LandingFile < 'sales/2023/01/07'")
+    first = raw.filter("SalesID IS NOT NULL").orderBy("LandingFile", "SalesID").limit(1)
+    again = first.withColumn("Quantity", F.lit(77)).withColumn("LandingFile", F.lit("sales/2023/01/07/again.csv"))
+    out = _tmp()
+    raw.unionByName(again).write.parquet(f"{out}/sales_records.parquet")
+    for name in ("countries", "cities", "categories", "products", "customers", "employees"):
+        os.symlink(f"{sf0001}/{name}.parquet", f"{out}/{name}.parquet")
+    return out
+
+
+def test_merge_of_all_days_equals_fact_of_latest_versions(spark, early_raw):
+    con = duckdb.connect()
+    for name in RAW_TABLES:
+        path = f"{early_raw}/{name}.parquet"
+        con.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path + '/*.parquet' if os.path.isdir(path) else path}')")
+    got = rows_of_spark(daily.fact_incremental_merge(spark, early_raw, _tmp()))
+    assert_same_bag(got, rows_of_duck(con, daily_sql.FACT_INCREMENTAL_MERGE_SQL))
+    assert 77 in {r[FACT_COLUMNS.index("Quantity")] for r in got}
+
+
+def test_each_day_leaves_the_fact_of_the_lines_so_far(spark, early_raw):
+    m = models.models(spark, early_raw)
+    dims = [m[n] for n in ("dim_customers", "dim_products", "dim_employees")]
+    raw = spark.read.parquet(f"{early_raw}/sales_records.parquet")
+    store = f"{_tmp()}/store"
     days = incremental.arrival_days(raw)
-    caught, stepped = f"{_tmp()}/store", f"{_tmp()}/store"
-    incremental.catch_up(raw, *dims, caught)
-    incremental.catch_up(raw, *dims, stepped, until=days[-5])
-    for d in days[-4:]:
-        incremental.merge_day(spark, raw, *dims, stepped, d)
-    before = rows_of_spark(incremental.current_fact(spark, stepped))
-    incremental.merge_day(spark, raw, *dims, stepped, days[-2])
-    assert_same_bag(rows_of_spark(incremental.current_fact(spark, stepped)), before)
-    assert_same_bag(before, rows_of_spark(incremental.current_fact(spark, caught)))
-    mid = days[-3]
-    assert_same_bag(
-        rows_of_spark(incremental.fact_as_of(spark, stepped, mid)),
-        rows_of_spark(incremental.fact_as_of(spark, caught, mid)),
-    )
+    assert len(days) > 3
+    want = {}
+    for arrived in days:
+        incremental.merge_day(raw, *dims, store, arrived)
+        so_far = deliveries.latest_versions(raw.filter(F.col("LandingFile") <= arrived.last_file))
+        want[arrived.day] = rows_of_spark(fct_sales(stg_sales(so_far), *dims))
+        assert_same_bag(rows_of_spark(incremental.current_fact(spark, store)), want[arrived.day])
+    # A day merged again changes nothing, and earlier days can still be read.
+    incremental.merge_day(raw, *dims, store, days[1])
+    for day, rows in want.items():
+        assert_same_bag(rows_of_spark(incremental.current_fact(spark, store, day)), rows)
+
+
+def test_merge_fails_on_undated_files_and_conflicting_lines(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/sales_records.parquet").filter("SalesID IS NOT NULL").limit(1)
+    with pytest.raises(ValueError, match="no arrival date"):
+        incremental.arrival_days(raw.withColumn("LandingFile", F.lit("sales/new.csv")))
+    both = raw.withColumn("Quantity", F.lit(1)).union(raw.withColumn("Quantity", F.lit(2)))
+    with pytest.raises(Exception, match="different rows for SalesID"):
+        incremental.lines_of_day(both, incremental.arrival_days(both)[0]).collect()
+
+
+def test_landing_folders_to_marts(spark, sf0001):
+    """Two deliveries, a broken file that stops the run, its repair, and a run without new files."""
+    landing, out = _tmp(), _tmp()
+    tables = {t: spark.read.parquet(f"{sf0001}/{t}.parquet").limit(200) for t in RAW_TABLES}
+    as_of = dt.datetime(2026, 1, 1)
+
+    def run():
+        return daily.landing_to_marts(spark, landing, out, as_of, report_only=True)
+
+    for folder, table in ENTITY_FOLDERS.items():
+        write_csv(tables[table], f"{landing}/{folder}/first")
+    first = rows_of_spark(run())
+    assert len(first) >= 200
+    # A made-up file with a key that is no number.
+    broken = f"{landing}/sales/broken.csv"
+    header = ",".join(RAW_TABLES["sales_records"].fieldNames())
+    with open(broken, "w") as file:
+        file.write(f"{header}\nno number,,,,,,,,,\n")
+    with pytest.raises(RuntimeError, match="loading sales failed"):
+        run()
+    assert_same_bag(rows_of_spark(read_published(spark, f"{out}/marts/fct_sales")), first)
+    with open(broken, "w") as file:
+        file.write(f"{header}\n987654321,,,,,,,,,\n")
+    mended = rows_of_spark(run())
+    assert len(mended) == len(first) + 1
+    assert_same_bag(rows_of_spark(run()), mended)

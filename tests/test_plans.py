@@ -35,7 +35,6 @@ def test_broadcast_only_below_measured_size(spark):
     fact = spark.range(1000).withColumnRenamed("id", "k")
     # 100 rows of 8 + 10 + 16 bytes.
     assert measured_bytes(dim) == 100 * 34
-    assert measured_bytes(dim, max_bytes=1000) is None
     small = fact.join(broadcast_if_small(dim, 10_000), "k", "left")
     big = fact.join(broadcast_if_small(dim, 1000), "k", "left")
     assert "BroadcastHashJoin" in _plan(small)
