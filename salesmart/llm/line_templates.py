@@ -8,9 +8,9 @@ it, or a template that it follows, stands in at least ``min_docs`` documents.
 
 Copies of a whole document are not boilerplate: a document whose words mostly
 stand in recurring lines keeps all of them. Lines with fewer than
-``min_words`` words besides fields are never dropped. Null texts stay null, and no document is removed. All of it
-is DataFrame expressions; counts per line and leaf are summed before they are
-shuffled.
+``min_words`` words besides fields are never dropped. Null texts stay null,
+and no document is removed. All of it is DataFrame expressions; counts per
+line and leaf are summed before they are shuffled.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ from salesmart.llm.stored import stored
 _FIELD = "<*>"
 
 
-def _masked(line: Column) -> Column:
-    """``line`` with one space between words and a placeholder for each word that has a digit."""
-    return F.regexp_replace(F.trim(F.regexp_replace(line, r"[ \t-\r]+", " ")), r"[^ ]*[0-9][^ ]*", _FIELD)
+def _masked_lines(text: Column) -> Column:
+    """The lines of ``text`` with one space between words and a placeholder for each word that has a digit."""
+    spaced = F.regexp_replace(text, r"[\t\x0B\f\r][ \t\x0B\f\r]*| [ \t\x0B\f\r]+", " ")
+    masked = F.regexp_replace(spaced, r"(?<![^ \n])[^ \n0-9]*+[0-9][^ \n]*+", _FIELD)
+    return F.transform(F.split(masked, "\n", -1), F.trim)
 
 
 def _leaf(masked: Column, depth: int) -> Column:
@@ -38,12 +40,11 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text, and its other columns as they are."""
     lines = (
-        docs.select(F.col(id_col).alias("id"), F.explode(F.array_distinct(F.split(text_col, "\n", -1))).alias("line"))
-        .select("id", _masked(F.col("line")).alias("line"))
+        docs.select(F.col(id_col).alias("id"), F.explode(F.array_distinct(_masked_lines(F.col(text_col)))).alias("line"))
         .filter(F.size(F.array_remove(F.split("line", " "), _FIELD)) >= min_words)
         .select("id", "line", F.xxhash64("line").alias("key"), _leaf(F.col("line"), depth).alias("leaf"))
     )
-    # Equal lines of a document count once; the text of lines is read again only for leaves that recur.
+    # Lines of a document that are equal but for fields count once; the text of lines is read again only for leaves that recur.
     placed = stored(lines.select("id", "key", "leaf"))
     different = stored(placed.groupBy("key", "leaf").agg(F.count("*").alias("n")))
     leaves = stored(
@@ -62,8 +63,11 @@ def drop_recurring_lines(
     words = F.split("line", " ")
     agreeing = F.size(F.filter(F.transform(words, lambda w, i: F.col("template")[i] == w), lambda same: same))
     following = varied.join(constant, "leaf").filter(agreeing >= similarity * F.size(words))
-    templates = stored(
-        following.groupBy("leaf").agg(F.sum("n").alias("followers")).filter(F.col("followers") >= min_docs)
+    following = stored(following.select("leaf", "key"))
+    # A list of similar lines in one document is no boilerplate: followers are counted by document.
+    templates = (
+        placed.join(following, ["leaf", "key"]).select("leaf", "id").distinct()
+        .groupBy("leaf").count().filter(F.col("count") >= min_docs)
     )
     recurring = stored(
         different.filter(F.col("n") >= min_docs).select("key")
@@ -77,9 +81,9 @@ def drop_recurring_lines(
     text = F.col("row")[text_col]
     marked = row.withColumn(
         "lines",
-        F.when(F.col("keys").isNotNull(), F.transform(
-            F.split(text, "\n", -1),
-            lambda line: F.struct(line.alias("line"), F.array_contains("keys", F.xxhash64(_masked(line))).alias("gone")),
+        F.when(F.col("keys").isNotNull(), F.zip_with(
+            F.split(text, "\n", -1), _masked_lines(text),
+            lambda line, masked: F.struct(line.alias("line"), F.array_contains("keys", F.xxhash64(masked)).alias("gone")),
         )),
     )
     left = F.array_join(F.transform(F.filter("lines", lambda x: ~x["gone"]), lambda x: x["line"]), "\n")
