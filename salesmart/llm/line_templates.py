@@ -39,20 +39,27 @@ def drop_recurring_lines(
     depth: int = 3, similarity: float = 0.6, most: float = 0.5,
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text, and its other columns as they are."""
-    lines = (
-        docs.select(F.col(id_col).alias("id"), F.explode(F.array_distinct(_masked_lines(F.col(text_col)))).alias("line"))
-        .filter(F.size(F.array_remove(F.split("line", " "), _FIELD)) >= min_words)
-        .select("id", "line", F.xxhash64("line").alias("key"), _leaf(F.col("line"), depth).alias("leaf"))
-    )
-    # Lines of a document that are equal but for fields count once; the text of lines is read again only for leaves that recur.
-    placed = stored(lines.select("id", "key", "leaf"))
-    different = stored(placed.groupBy("key", "leaf").agg(F.count("*").alias("n")))
+
+    def lines_of(docs: DataFrame) -> DataFrame:
+        return (
+            docs.select("id", F.explode(F.array_distinct(_masked_lines(F.col("text")))).alias("line"))
+            .filter(F.size(F.array_remove(F.split("line", " "), _FIELD)) >= min_words)
+            .select("id", "line", F.xxhash64("line").alias("key"), _leaf(F.col("line"), depth).alias("leaf"))
+        )
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Lines of a document that are equal but for fields count once; the text of a line is read again only if
+    # its leaf recurs, and only from the first document that has it.
+    placed = stored(lines_of(texts).select("id", "key", "leaf"))
+    different = stored(placed.groupBy("key", "leaf").agg(F.count("*").alias("n"), F.min("id").alias("id")))
     leaves = stored(
         different.groupBy("leaf").agg(F.sum("n").alias("total"), F.count("*").alias("lines"))
         .filter((F.col("total") >= min_docs) & (F.col("lines") > 1)).drop("lines")
     )
+    wanted = stored(different.join(leaves, "leaf"))
+    first = texts.join(wanted.select("id").distinct(), "id", "left_semi")
     varied = stored(
-        lines.join(leaves, "leaf").groupBy("leaf", "key", "line", "total").agg(F.count("*").alias("n"))
+        lines_of(first).join(wanted, ["id", "key", "leaf"]).select("leaf", "key", "line", "total", "n").distinct()
     )
     constant = stored(
         varied.select("leaf", "total", "n", F.posexplode(F.split("line", " ")).alias("at", "word"))
