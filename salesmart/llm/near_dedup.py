@@ -6,13 +6,16 @@ and a text without words has an empty set and no link. Two documents are
 linked when their sets' Jaccard similarity is at least ``percent`` / 100.
 
 1. Documents with equal sets are one class, stood for by its smallest id.
-2. Each class is posted under the coordinate-value pairs of its signature.
-   Classes that agree on ``agree`` of the ``coordinates`` share one of the
-   first ``coordinates - agree + 1``, so only that prefix is posted. In each
-   posting list every class meets the list's smallest and largest id only,
-   which skips all other pairs of the list; collisions are counted over the lists, and
-   pairs with ``collisions`` or more join the same neighbourhood.
-3. Within a neighbourhood all links are confirmed on full sets. Small
+2. Each class is posted under the values of its signature, two coordinates at
+   a time: unrelated documents that share a common passage seldom agree on
+   both, while linked ones agree on about 20 of the 32 keys. Below 80 percent
+   each coordinate is a key of its own.
+3. Classes that collide in ``collisions`` or more posting lists join the same
+   neighbourhood. Each class first meets the smallest and largest id of its
+   lists, which gathers large groups of copies in few pairs. Then all
+   neighbourhoods of a list meet each other, so no collision is left out; long
+   lists are cut into blocks, and each pair of blocks is joined on its own.
+4. Within a neighbourhood all links are confirmed on full sets. Small
    neighbourhoods share tasks; a large one is cut into blocks, and each pair
    of blocks is a task, so no task grows with a group of copies.
 """
@@ -47,8 +50,13 @@ def signature(found: np.ndarray) -> np.ndarray:
     return (mix(out) >> np.uint64(33)).astype(np.int32)
 
 
-def _features(docs: DataFrame, words: int, prefix: int) -> DataFrame:
-    """Per document: its set's size, a 128-bit key of the set, and the posted coordinates."""
+def _posted(found: np.ndarray, width: int) -> np.ndarray:
+    """The keys of a set's posting lists, each made of ``width`` coordinates of its signature."""
+    return windows(signature(found).astype(np.uint64), width)[::width].view(np.int64)
+
+
+def _features(docs: DataFrame, words: int, width: int) -> DataFrame:
+    """Per document: its set's size, a 128-bit key of the set, and the keys of its posting lists."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,15 +64,55 @@ def _features(docs: DataFrame, words: int, prefix: int) -> DataFrame:
             for text in batch.column("text"):
                 found = shingles(text.as_py(), words)
                 keys = np.array([found.sum(), mix(found ^ np.uint64(len(found) + 1)).sum()], np.uint64).view(np.int64)
-                rows.append((len(found), *keys.tolist(), signature(found)[:prefix] if len(found) else None))
+                rows.append((len(found), *keys.tolist(), _posted(found, width) if len(found) else None))
             columns = list(zip(*rows, strict=True)) or [()] * 4
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
                 names=["doc_id", "n_shingles", "k1", "k2", "posted"],
             )
 
-    return docs.mapInArrow(of, "doc_id long, n_shingles long, k1 long, k2 long, posted array<int>")
+    return docs.mapInArrow(of, "doc_id long, n_shingles long, k1 long, k2 long, posted array<long>")
+
+
+def _neighbourhoods(classes: DataFrame, collisions: int, block: int) -> DataFrame:
+    """(node, component) for the classes that collide with another one often enough, over any path."""
+    postings = classes.select("doc_id", F.posexplode("posted").alias("at", "value"))
+    lists = stored(
+        postings.groupBy("at", "value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .filter("first < last")
+    )
+    shared = stored(postings.join(lists, ["at", "value"]))
+    met = (
+        shared.select("doc_id", F.explode(F.array("first", "last")).alias("end")).filter("doc_id != end")
+        .groupBy(F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b"))
+        .count().filter(F.col("count") >= collisions)
+    )
+    gathered = stored(components(met.select("a", "b")))
+    # What is gathered already counts as one member of a list.
+    members = stored(
+        shared.join(gathered, F.col("doc_id") == F.col("node"), "left")
+        .select("at", "value", F.coalesce("component", "doc_id").alias("member")).distinct()
+    )
+    parts = members.groupBy("at", "value").count().filter("count > 1").select(
+        "at", "value", F.ceil(F.col("count") / block).cast("int").alias("parts")
+    )
+    placed = stored(
+        members.join(parts, ["at", "value"])
+        .withColumn("part", F.pmod(F.xxhash64("member"), F.col("parts")).cast("int"))
+    )
+    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    left = placed.select("at", "value", F.col("member").alias("a"), F.col("part").alias("low"), others.alias("high"))
+    right = placed.select("at", "value", F.col("member").alias("b"), others.alias("low"), F.col("part").alias("high"))
+    # Members may share several lists of the same coordinates, which are one collision.
+    collided = (
+        left.join(right, ["at", "value", "low", "high"]).filter("a < b")
+        .groupBy("a", "b").agg(F.bit_count(F.bit_or(F.expr("shiftleft(1L, at)"))).alias("n"))
+        .filter(F.col("n") >= collisions)
+    )
+    return components(
+        gathered.select(F.col("node").alias("a"), F.col("component").alias("b")).union(collided.select("a", "b"))
+    )
 
 
 def _linked(texts: list[str], sides: np.ndarray, words: int, percent: int) -> Iterator[tuple[int, int]]:
@@ -140,7 +188,7 @@ def _confirmed(docs: DataFrame, near: DataFrame, words: int, percent: int, block
 
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80,
-    agree: int = 36, collisions: int = 6, block: int = 1000,
+    collisions: int = 6, block: int = 1000,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): every document with the smallest id it is linked to over any path.
 
@@ -148,24 +196,13 @@ def near_duplicates(
     repeats. Other columns of ``docs`` are not read.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = stored(_features(docs, shingle_words, COORDINATES - agree + 1))
+    found = stored(_features(docs, shingle_words, 2 if percent >= 80 else 1))
     keys = ["n_shingles", "k1", "k2"]
     filled = found.filter("n_shingles > 0")
     classes = stored(
         filled.groupBy(*keys).agg(F.min(F.struct("doc_id", "posted")).alias("first")).select(*keys, "first.*")
     )
-    postings = classes.select("doc_id", F.posexplode("posted").alias("at", "value"))
-    lists = stored(
-        postings.groupBy("at", "value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .filter("first < last")
-    )
-    met = (
-        postings.join(lists, ["at", "value"])
-        .select("doc_id", F.explode(F.array("first", "last")).alias("end")).filter("doc_id != end")
-        .groupBy(F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b"))
-        .count().filter(F.col("count") >= collisions)
-    )
-    near = stored(components(met.select("a", "b")))
+    near = stored(_neighbourhoods(classes, collisions, block))
     joined = components(_confirmed(docs, near, shingle_words, percent, block))
     named = stored(
         classes.join(joined, F.col("doc_id") == F.col("node"), "left")
