@@ -6,9 +6,10 @@ units; other words are folded to lower case. Windows of ``window`` canonical
 words of the items are hash-joined with those of each document. Where windows
 of an item and a document meet, the values in the slots are compared: one
 value of the item must always stand for the same value in the document and
-the other way round, or the windows do not count. A document leaks an item
-when the windows that count cover at least ``least_words`` words of it in one
-alignment, or the whole item if it is shorter.
+the other way round. Windows that contradict the others are left out, and the
+rest still count. A document leaks an item when windows that agree with each
+other cover at least ``least_words`` words of it in one alignment, or the
+whole item if it is shorter.
 
 Items go to the tasks in blocks of at most ``block_chars`` characters of text,
 so what is broadcast is bounded and a larger benchmark takes more passes over
@@ -73,6 +74,36 @@ def canonical(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return out, values
 
 
+def _agreeing_cover(starts: list[tuple[int, int]], slots: np.ndarray, here: np.ndarray, there: np.ndarray, need: int) -> bool:
+    """Whether windows (start, size) that agree on what each value stands for cover ``need`` words.
+
+    Each window in turn is taken as right; the others follow in order, and
+    those that contradict what is taken so far are left out.
+    """
+    starts = sorted(starts)
+    bounds = [np.searchsorted(slots, (start, start + size)) for start, size in starts]
+    pairs = [set(zip(here[slots[a:b]].tolist(), there[slots[a:b]].tolist(), strict=True)) for a, b in bounds]
+    tried: set[frozenset] = set()
+    for first in range(len(starts)):
+        if frozenset(pairs[first]) in tried:
+            continue
+        tried.add(frozenset(pairs[first]))
+        to: dict[int, int] = {}
+        back: dict[int, int] = {}
+        covered = np.zeros(len(here), bool)
+        for at in (*range(first, len(starts)), *range(first)):
+            new_to, new_back = dict(pairs[at]), {b: a for a, b in pairs[at]}
+            if len(new_to) == len(new_back) == len(pairs[at]) and all(
+                to.get(a, b) == b and back.get(b, a) == a for a, b in pairs[at]
+            ):
+                to |= new_to
+                back |= new_back
+                covered[starts[at][0] : sum(starts[at])] = True
+        if covered.sum() >= need:
+            return True
+    return False
+
+
 class ItemBlock:
     """The template windows of some benchmark items, for joins inside tasks."""
 
@@ -110,11 +141,18 @@ class ItemBlock:
             covered = np.zeros(len(own_words), bool)
             for start, size in starts:
                 covered[start : start + size] = True
+            need = min(self.least_words, len(own_words))
+            if item in out or covered.sum() < need:
+                continue
             slots = np.flatnonzero(covered & (own_words <= UNIT))
             here, there = own_values[slots].tolist(), values[slots + shift].tolist()
             pairs = set(zip(here, there, strict=True))
             consistent = len(pairs) == len(set(here)) == len(set(there))
-            if consistent and covered.sum() >= min(self.least_words, len(own_words)):
+            if not consistent:
+                aligned = np.zeros_like(own_values)
+                aligned[slots] = values[slots + shift]
+                consistent = _agreeing_cover(starts, slots, own_values, aligned, need)
+            if consistent:
                 out.add(item)
         return sorted(out)
 

@@ -114,17 +114,21 @@ def test_leaks_with_other_values_are_found_and_inconsistent_ones_are_not(spark):
         "How many apples does Anna have left in the end"
     )
     other = question.replace("12", "35").replace("Anna", "Maria").replace("7", "4")
+    # One number contradicts the rest, but 15 consecutive words after it are the question's own.
     mixed = question.replace("gives 12", "gives 99")
+    sums = "She adds 5 and 5 to 5 and then 5 to 5 and 5 more"
+    other_sums = "She adds 1 and 2 to 3 and then 4 to 6 and 7 more"
     docs = spark.createDataFrame(
         [(1, f"Before. {question}? After."), (2, f"Quoted: {other}."), (3, mixed), (4, None), (5, ""),
-         (6, "Nothing of the kind stands in this text, which is about something else."), (7, question.upper())],
+         (6, "Nothing of the kind stands in this text, which is about something else."), (7, question.upper()),
+         (8, other_sums), (9, question[question.index("apples to") :])],
         "doc_id long, text string",
     )
-    items = spark.createDataFrame([(9, question), (10, None), (11, ""), (12, "   ")], "item_id long, text string")
+    items = spark.createDataFrame([(9, question), (10, None), (11, ""), (12, "   "), (13, sums)], "item_id long, text string")
     for chars in (16_000_000, 10):
         found = docs.select("doc_id", decontaminate.leaked_items(F.col("text"), items, block_chars=chars).alias("x"))
         got = {r.doc_id: r.x for r in found.collect()}
-        assert got[1] == got[2] == [9]
-        assert got[3] == got[4] == got[5] == got[6] == []
+        assert got[1] == got[2] == got[3] == got[9] == [9]
+        assert got[4] == got[5] == got[6] == got[8] == []
     empty = docs.select(decontaminate.leaked_items(F.col("text"), items.limit(0)).alias("x"))
     assert all(r.x == [] for r in empty.collect())
