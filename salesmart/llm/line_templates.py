@@ -1,10 +1,11 @@
 """Drops lines that follow a template recurring across documents.
 
 Lines go down a tree of fixed depth: by their number of words, then by their
-leading words, where a word with a digit counts as a variable field. In each
-leaf, the word that most lines have at a position is part of the leaf's
-template, and other positions are variable fields. A line is boilerplate when
-it, or a template that it follows, stands in at least ``min_docs`` documents.
+leading words, where a word with a digit counts as a variable field. A leaf
+can hold several templates. Each keeps the words that its lines share, at
+least ``similarity`` of those after the leading ones, and has variable fields
+at the other positions. A line is boilerplate when it, or a template that it
+follows, stands in at least ``min_docs`` documents.
 
 Copies of a whole document are not boilerplate: a document whose words mostly
 stand in recurring lines keeps all of them. Lines with fewer than
@@ -54,31 +55,37 @@ def drop_recurring_lines(
     different = stored(placed.groupBy("key", "leaf").agg(F.count("*").alias("n"), F.min("id").alias("id")))
     leaves = stored(
         different.groupBy("leaf").agg(F.sum("n").alias("total"), F.count("*").alias("lines"))
-        .filter((F.col("total") >= min_docs) & (F.col("lines") > 1)).drop("lines")
+        .filter((F.col("total") >= min_docs) & (F.col("lines") > 1)).select("leaf")
     )
     wanted = stored(different.join(leaves, "leaf"))
     first = texts.join(wanted.select("id").distinct(), "id", "left_semi")
     varied = stored(
-        lines_of(first).join(wanted, ["id", "key", "leaf"]).select("leaf", "key", "line", "total", "n").distinct()
+        lines_of(first).join(wanted, ["id", "key", "leaf"]).select("leaf", "key", "line", "n").distinct()
     )
-    constant = stored(
-        varied.select("leaf", "total", "n", F.posexplode(F.split("line", " ")).alias("at", "word"))
-        .groupBy("leaf", "at", "word").agg(F.sum("n").alias("n"), F.first("total").alias("total"))
-        .filter(F.col("n") > F.col("total") / 2)
-        .groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("at", "word"))).alias("template"))
+    later = stored(
+        varied.select("leaf", "key", "n", F.posexplode(F.split("line", " ")).alias("at", "word"))
+        .filter(F.col("at") >= depth)
     )
-    words = F.split("line", " ")
-    agreeing = F.size(F.filter(F.transform(words, lambda w, i: F.col("template")[i] == w), lambda same: same))
-    following = varied.join(constant, "leaf").filter(agreeing >= similarity * F.size(words))
-    following = stored(following.select("leaf", "key"))
+    common = later.groupBy("leaf", "at", "word").agg(F.sum("n").alias("uses")).filter(F.col("uses") >= min_docs)
+    # The words of a template are used at least as often as the template, and what fills its fields less often.
+    # So each line is a candidate for the templates that keep its words from some number of uses on.
+    ranked = (
+        later.join(common, ["leaf", "at", "word"])
+        .groupBy("leaf", "key").agg(F.sort_array(F.collect_list(F.struct("at", "word", "uses"))).alias("words"))
+        .join(varied.select("key", "leaf", (F.size(F.split("line", " ")) - depth).alias("size")), ["leaf", "key"])
+        .withColumn("least", F.explode(F.array_distinct(F.col("words.uses"))))
+        .withColumn("kept", F.filter("words", lambda w: w["uses"] >= F.col("least")))
+        .filter(F.size("kept") >= similarity * F.col("size"))
+    )
+    following = stored(ranked.select("leaf", "key", F.xxhash64("leaf", "kept.at", "kept.word").alias("template")))
     # A list of similar lines in one document is no boilerplate: followers are counted by document.
     templates = (
-        placed.join(following, ["leaf", "key"]).select("leaf", "id").distinct()
-        .groupBy("leaf").count().filter(F.col("count") >= min_docs)
+        placed.join(following, ["leaf", "key"]).select("template", "id").distinct()
+        .groupBy("template").count().filter(F.col("count") >= min_docs)
     )
     recurring = stored(
         different.filter(F.col("n") >= min_docs).select("key")
-        .union(following.join(templates, "leaf").select("key")).distinct()
+        .union(following.join(templates, "template").select("key")).distinct()
     )
     found = (
         placed.select("id", "key").join(recurring, "key")
