@@ -7,8 +7,11 @@ least ``similarity`` of those after the leading ones, and has variable fields
 at the other positions. A line is boilerplate when it, or a template that it
 follows, stands in at least ``min_docs`` documents.
 
-Copies of a whole document are not boilerplate: a document whose words mostly
-stand in recurring lines keeps all of them. Lines with fewer than
+Copies of a whole document are not boilerplate: documents of which at least
+``copied`` stands in recurring lines count as one document if the longest of
+these lines is in the same leaf, so copies alone don't make a line recur. A
+line that does recur goes from every document, whatever its share of the text.
+Lines with fewer than
 ``min_words`` words besides fields are never dropped. Null texts stay null,
 and no document is removed. All of it is DataFrame expressions; counts per
 line and leaf are summed before they are shuffled.
@@ -37,21 +40,22 @@ def _leaf(masked: Column, depth: int) -> Column:
 
 def drop_recurring_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10, min_words: int = 3,
-    depth: int = 3, similarity: float = 0.6, most: float = 0.5,
+    depth: int = 3, similarity: float = 0.6, copied: float = 0.8,
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text, and its other columns as they are."""
 
     def lines_of(docs: DataFrame) -> DataFrame:
         return (
-            docs.select("id", F.explode(F.array_distinct(_masked_lines(F.col("text")))).alias("line"))
+            docs.select("id", F.array_distinct(_masked_lines(F.col("text"))).alias("lines"))
+            .select("id", F.length(F.array_join("lines", "")).alias("all"), F.explode("lines").alias("line"))
             .filter(F.size(F.array_remove(F.split("line", " "), _FIELD)) >= min_words)
-            .select("id", "line", F.xxhash64("line").alias("key"), _leaf(F.col("line"), depth).alias("leaf"))
+            .select("id", "all", "line", F.xxhash64("line").alias("key"), _leaf(F.col("line"), depth).alias("leaf"))
         )
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # Lines of a document that are equal but for fields count once; the text of a line is read again only if
     # its leaf recurs, and only from the first document that has it.
-    placed = stored(lines_of(texts).select("id", "key", "leaf"))
+    placed = stored(lines_of(texts).select("id", "all", "key", "leaf", F.length("line").alias("chars")))
     different = stored(placed.groupBy("key", "leaf").agg(F.count("*").alias("n"), F.min("id").alias("id")))
     leaves = stored(
         different.groupBy("leaf").agg(F.sum("n").alias("total"), F.count("*").alias("lines"))
@@ -83,14 +87,24 @@ def drop_recurring_lines(
         placed.join(following, ["leaf", "key"]).select("template", "id").distinct()
         .groupBy("template").count().filter(F.col("count") >= min_docs)
     )
-    recurring = stored(
-        different.filter(F.col("n") >= min_docs).select("key")
-        .union(following.join(templates, "template").select("key")).distinct()
+    repeated = stored(
+        different.filter(F.col("n") >= min_docs).select("key", F.col("key").alias("template"))
+        .union(following.join(templates, "template").select("key", "template"))
+    )
+    held = stored(placed.join(repeated.select("key").distinct(), "key"))
+    origins = (
+        held.groupBy("id").agg(
+            (F.sum("chars") >= copied * F.first("all")).alias("copy"),
+            F.max_by("leaf", F.struct("chars", "key")).alias("longest"),
+        )
+        .select("id", F.struct("copy", F.when(F.col("copy"), F.col("longest")).otherwise(F.col("id"))).alias("origin"))
     )
-    found = (
-        placed.select("id", "key").join(recurring, "key")
-        .groupBy("id").agg(F.collect_set("key").alias("keys"))
+    recurring = stored(
+        held.join(origins, "id").join(repeated, "key").select("template", "origin").distinct()
+        .groupBy("template").count().filter(F.col("count") >= min_docs)
+        .join(repeated, "template").select("key").distinct()
     )
+    found = held.join(recurring, "key").groupBy("id").agg(F.collect_set("key").alias("keys"))
     row = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id")).join(found, "id", "left")
     text = F.col("row")[text_col]
     marked = row.withColumn(
@@ -101,9 +115,7 @@ def drop_recurring_lines(
         )),
     )
     left = F.array_join(F.transform(F.filter("lines", lambda x: ~x["gone"]), lambda x: x["line"]), "\n")
-    marked = marked.withColumn("left", left)
-    boilerplate = F.length("left") >= (1 - most) * F.length(text)
-    new = F.when(F.col("lines").isNotNull() & boilerplate, F.col("left")).otherwise(text)
+    new = F.when(F.col("lines").isNotNull(), left).otherwise(text)
     return marked.select(*(
         (new if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns
     ))
