@@ -31,9 +31,9 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id."""
-    groups = near_dedup.near_duplicates(docs)
-    return docs.join(groups.filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near duplicates, that with the smallest id, and all documents without an id."""
+    groups = near_dedup.near_duplicates(docs.filter("doc_id IS NOT NULL"))
+    return docs.join(groups.filter("NOT kept").select("doc_id"), "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,10 +43,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their token ids, which decode to the text again."""
+    """The documents with their token ids and the text that these decode to."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as lines:
         ranks = byte_bpe.parse_ranks(lines)
-    return docs.withColumn("token_ids", byte_bpe.encode(F.col("text"), spark, ranks))
+    encoded = docs.withColumn("token_ids", byte_bpe.encode(F.col("text"), spark, ranks))
+    return encoded.withColumn("decoded_text", byte_bpe.decode(F.col("token_ids"), spark, ranks).cast("string"))
 
 
 STAGES = [
