@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
@@ -19,11 +19,13 @@ from salesmart.llm import (
     line_templates,
     masked_lm,
     near_dedup,
+    personal_data,
     prefix_counts,
     quality_votes,
     substring_dedup,
     toxicity,
     warc,
+    whitening,
 )
 from salesmart.sources.tables import new_work_dir, source
 
@@ -119,3 +121,28 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     items = source(spark, sf_dir, "benchmark")
     leaked = decontaminate.leaked_items(F.col("text"), items)
     return source(spark, sf_dir, "documents").select("doc_id", F.explode(leaked).alias("item_id"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the certain spans, and the list of all."""
+    docs = source(spark, sf_dir, "documents")
+    found = docs.select("doc_id", personal_data.personal_data(F.col("text")).alias("found"))
+    certain = F.filter("found", lambda s: s["certain"])
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(counted, ("email", "ip", "card", "phone")),
+        F.sha2(joined(certain), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding along the eight strongest components; a deviation that no long holds is NULL."""
+    return whitening.whiten(source(spark, sf_dir, "embeddings")).withColumn(
+        "deviation", F.col("deviation").try_cast("long")
+    )
