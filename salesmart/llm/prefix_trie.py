@@ -185,7 +185,7 @@ def _insert(paths: DataFrame) -> tuple[list[DataFrame], DataFrame]:
             located = stored(_located(waiting, edges, longest))
         else:
             located = waiting.select("path", "keys", *at_root)
-        places.append(located.select("on", "depth").distinct())
+        places.append(located.filter(F.col("on") != _ROOT).select("on", "depth").distinct())
         left = located.filter(F.size("keys") > F.col("depth"))
         drawn = (
             left.groupBy(_key_at(F.col("depth") + 1)).agg(F.min(F.struct(F.xxhash64("path"), "path")).alias("first"))
