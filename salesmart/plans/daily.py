@@ -15,7 +15,7 @@ from salesmart.plans.models import DEFAULT_AS_OF, models
 from salesmart.schemas import RAW_TABLES
 from salesmart.sources.csv import load_entities, read_loaded
 from salesmart.sources.publish import publish_table, read_published
-from salesmart.sources.tables import as_view, new_work_dir, raw_tables, source
+from salesmart.sources.tables import as_view, new_work_dir, raw_tables
 
 MART_TABLES = ("dim_customers", "dim_employees", "dim_products", "fct_sales")
 
@@ -128,6 +128,18 @@ def publish_fact_by_month(spark: SparkSession, raw_dir: str, out_dir: str | None
     return read_published(spark, target).select(*keyed.columns)
 
 
+def _merged_fact(spark: SparkSession, raw_dir: str, root: str, day: dt.date | None, as_of) -> DataFrame:
+    """Merge the arrival days up to ``day``, or all, into the fact store under ``root``, and read the fact from it."""
+    store = f"{root.rstrip('/')}/fct_sales"
+    m = models(spark, raw_dir, as_of)
+    raw_sales = raw_tables(spark, raw_dir)["sales_records"]
+    days = [d for d in incremental.arrival_days(raw_sales) if day is None or d.day <= day]
+    if not days:
+        return m["fct_sales"].limit(0)
+    incremental.merge_days(raw_sales, m["dim_customers"], m["dim_products"], m["dim_employees"], store, days)
+    return incremental.current_fact(spark, store, day)
+
+
 def fact_incremental_merge(
     spark: SparkSession, raw_dir: str, out_dir: str | None = None, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
@@ -136,17 +148,16 @@ def fact_incremental_merge(
     Every arrival day of the raw sales is merged in order, and the store is
     written after each.
     """
-    root = (out_dir or new_work_dir(spark, "fact_incremental_merge")).rstrip("/")
-    store = f"{root}/fct_sales"
-    m = models(spark, raw_dir, as_of)
-    raw_sales = source(spark, raw_dir, "sales_records")
-    days = incremental.arrival_days(raw_sales)
-    if not days:
-        return m["fct_sales"]
-    # The dimensions as they are now, written once and read by every day's merge.
-    names = ("dim_customers", "dim_products", "dim_employees")
-    published = publish_all(spark, {n: m[n] for n in names}, root)
-    dims = [marts.broadcast_if_small(published[n]) for n in names]
-    for arrived in days:
-        incremental.merge_day(raw_sales, *dims, store, arrived)
-    return incremental.current_fact(spark, store)
+    return _merged_fact(spark, raw_dir, out_dir or new_work_dir(spark, "fact_incremental_merge"), None, as_of)
+
+
+def fact_as_of_day(
+    spark: SparkSession, raw_dir: str, day: dt.date = dt.date(2024, 6, 30), out_dir: str | None = None,
+    as_of=DEFAULT_AS_OF,
+) -> DataFrame:
+    """The fact as it stood after the arrivals of ``day``, read from a store of fact versions.
+
+    The same store answers any earlier day. Arrivals after ``day`` are not
+    merged, so nothing in them can change the answer or fail the run.
+    """
+    return _merged_fact(spark, raw_dir, out_dir or new_work_dir(spark, "fact_as_of_day"), day, as_of)

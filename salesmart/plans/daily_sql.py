@@ -16,3 +16,8 @@ FACT_INCREMENTAL_MERGE_SQL = (
     + MART_CTES.replace("FROM sales_records", "FROM latest_sales")
     + "\nSELECT * FROM fct_sales"
 )
+
+# The same over the lines that had arrived by 30 June 2024.
+FACT_AS_OF_DAY_SQL = FACT_INCREMENTAL_MERGE_SQL.replace(
+    "SELECT DISTINCT * FROM sales_records", "SELECT DISTINCT * FROM sales_records WHERE LandingFile < 'sales/2024/07'"
+)

@@ -143,6 +143,26 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Folders that this process has made and may therefore remove.
+_MADE: set[str] = set()
+
+
+def made_here(path: str) -> str:
+    """``path``, noted as a new folder of this process; call it before writing there for the first time."""
+    _MADE.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this process made, and say whether it did; any other folder stays."""
+    if path not in _MADE:
+        return False
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _MADE.discard(path)
+    return True
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under ``work_root`` for one run of job ``name``."""
-    return f"{work_root(spark)}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
+    return made_here(f"{work_root(spark)}/salesmart/{name}-{uuid.uuid4().hex[:12]}")

@@ -84,17 +84,36 @@ def test_each_day_leaves_the_fact_of_the_lines_so_far(spark, early_raw):
     raw = spark.read.parquet(f"{early_raw}/sales_records.parquet")
     store = f"{_tmp()}/store"
     days = incremental.arrival_days(raw)
-    assert len(days) > 3
+    assert len(days) > 4
+    incremental.merge_days(raw, *dims, store, days[:1], buckets=4)
+    incremental.merge_days(raw, *dims, store, days[1:])
     want = {}
     for arrived in days:
-        incremental.merge_day(raw, *dims, store, arrived)
         so_far = deliveries.latest_versions(raw.filter(F.col("LandingFile") <= arrived.last_file))
         want[arrived.day] = rows_of_spark(fct_sales(stg_sales(so_far), *dims))
-        assert_same_bag(rows_of_spark(incremental.current_fact(spark, store)), want[arrived.day])
-    # A day merged again changes nothing, and earlier days can still be read.
-    incremental.merge_day(raw, *dims, store, days[1])
-    for day, rows in want.items():
-        assert_same_bag(rows_of_spark(incremental.current_fact(spark, store, day)), rows)
+        assert_same_bag(rows_of_spark(incremental.current_fact(spark, store, arrived.day)), want[arrived.day])
+    # A day merged again changes nothing.
+    incremental.merge_days(raw, *dims, store, days[1:2])
+    now = incremental.current_fact(spark, store)
+    assert_same_bag(rows_of_spark(now), want[days[-1].day])
+    # Versions of a line share a bucket, so that no row of the store is shuffled.
+    plan = now._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange" not in plan
+    # A day that is planned but not written yet hides the days after it.
+    planned = spark.createDataFrame([(days[2].day - dt.timedelta(days=400),)], "ArrivalDate date")
+    planned.write.mode("append").parquet(f"{store}/planned")
+    assert incremental.current_fact(spark, store).count() == 0
+
+
+def test_fact_as_of_a_day(spark, early_raw):
+    before = daily.fact_as_of_day(spark, early_raw, dt.date(2000, 1, 1))
+    assert before.count() == 0 and tuple(before.columns) == FACT_COLUMNS
+    early = daily.fact_as_of_day(spark, early_raw, dt.date(2023, 1, 6))
+    late = daily.fact_as_of_day(spark, early_raw, dt.date(2023, 1, 9))
+    changed = {r.SalesID for r in late.filter("Quantity = 77").collect()}
+    assert len(changed) == 1
+    assert {r.Quantity for r in early.collect() if r.SalesID in changed} != {77}
+    assert early.count() == late.count()
 
 
 def test_merge_fails_on_undated_files_and_conflicting_lines(spark, sf0001):
@@ -103,7 +122,7 @@ def test_merge_fails_on_undated_files_and_conflicting_lines(spark, sf0001):
         incremental.arrival_days(raw.withColumn("LandingFile", F.lit("sales/new.csv")))
     both = raw.withColumn("Quantity", F.lit(1)).union(raw.withColumn("Quantity", F.lit(2)))
     with pytest.raises(Exception, match="different rows for SalesID"):
-        incremental.lines_of_day(both, incremental.arrival_days(both)[0]).collect()
+        incremental.lines_of_days(both, incremental.arrival_days(both)).collect()
 
 
 def test_landing_folders_to_marts(spark, sf0001):
