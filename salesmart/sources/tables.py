@@ -154,13 +154,13 @@ def made_here(path: str) -> str:
 
 
 def discard(spark: SparkSession, path: str) -> bool:
-    """Remove a folder that this process made, and say whether it did; any other folder stays."""
-    if path not in _MADE:
-        return False
+    """Remove a folder if this process made it; say whether nothing is left there."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-    _MADE.discard(path)
-    return True
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if path in _MADE:
+        files.delete(folder, True)
+        _MADE.discard(path)
+    return not files.exists(folder)
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
