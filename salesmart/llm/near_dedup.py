@@ -12,9 +12,9 @@ linked when their sets' Jaccard similarity is at least ``percent`` / 100.
    each coordinate is a key of its own.
 3. Classes that collide in ``collisions`` or more posting lists join the same
    neighbourhood. Each class first meets the smallest and largest id of its
-   lists, which gathers large groups of copies in few pairs. Then all
-   neighbourhoods of a list meet each other, so no collision is left out; long
-   lists are cut into blocks, and each pair of blocks is joined on its own.
+   lists, which gathers large groups of copies in few pairs. Then short lists
+   are compared in full, and long ones are merged with each other until they
+   are short, so no collision is left out and no list makes all its pairs.
 4. Within a neighbourhood all links are confirmed on full sets. Small
    neighbourhoods share tasks; a large one is cut into blocks, and each pair
    of blocks is a task, so no task grows with a group of copies.
@@ -23,11 +23,12 @@ linked when their sets' Jaccard similarity is at least ``percent`` / 100.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import components
@@ -75,7 +76,68 @@ def _features(docs: DataFrame, words: int, width: int) -> DataFrame:
     return docs.mapInArrow(of, "doc_id long, n_shingles long, k1 long, k2 long, posted array<long>")
 
 
-def _neighbourhoods(classes: DataFrame, collisions: int, block: int) -> DataFrame:
+def _pairs(lists: DataFrame) -> DataFrame:
+    """All pairs a < b of members that share a ``key``, each with the coordinates ``at`` of the shared keys as bits."""
+    left = lists.select("key", "at", F.col("member").alias("a"))
+    return (
+        left.join(lists.select("key", F.col("member").alias("b")), "key").filter("a < b")
+        .groupBy("a", "b").agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("met"))
+    )
+
+
+def _sized(postings: DataFrame) -> DataFrame:
+    """The postings of lists with two members or more, with the list's size."""
+    sizes = postings.groupBy("key").agg(F.count("*").alias("size"), F.min("member").alias("least")).filter("size > 1")
+    return stored(postings.join(sizes, "key"))
+
+
+def _collisions(members: DataFrame, collisions: int, short: int) -> DataFrame:
+    """Pairs (a, b) of members that share at least so many coordinates, or a chain of such pairs between them.
+
+    ``members`` holds (member, at, key). Pairs are only formed in lists of at
+    most ``short`` members, so their number follows that of the postings. Two
+    members that never meet in a short list share their keys in long ones.
+    These are merged: a member is posted under two of its long keys together,
+    then under three, until the lists are short. Of the keys that several
+    members must share, some are not among the most frequent of either, so
+    those are skipped at first and come in one by one. Members that share
+    ``collisions`` keys at once need no comparison and are linked to one.
+    """
+    lists = _sized(members)
+    met = stored(_pairs(lists.filter(F.col("size") <= short)))
+    by_size = Window.partitionBy("member").orderBy(F.desc("size"), "key")
+    long = stored(
+        lists.filter(F.col("size") > short).select("member", "at", "key", F.row_number().over(by_size).alias("rank"))
+    )
+    merged = long.filter(F.col("rank") >= collisions)
+    found, same = [met.select("a", "b")], []
+    for n in range(2, collisions + 1):
+        if merged.isEmpty():
+            break
+        further = long.select("member", F.col("key").alias("next"), F.col("rank").alias("next_rank"))
+        merged = _sized(
+            merged.join(further, "member")
+            .filter((F.col("next_rank") < F.col("rank")) & (F.col("next_rank") > collisions - n))
+            .select("member", "at", F.xxhash64("key", "next").alias("key"), F.col("next_rank").alias("rank"))
+        )
+        if n == collisions:
+            same.append(merged.select(F.col("least").alias("a"), F.col("member").alias("b")))
+        else:
+            found.append(_pairs(merged.filter(F.col("size") <= short)).select("a", "b"))
+            merged = merged.filter(F.col("size") > short).select("member", "at", "key", "rank")
+    # What a pair shares in long lists is looked up in its members' keys.
+    enough = F.bit_count("met") >= collisions
+    open_ = reduce(DataFrame.union, found).distinct().join(met.filter(enough), ["a", "b"], "left_anti")
+    keys = long.select(F.col("member").alias("a"), "at", "key")
+    shared = (
+        open_.join(keys, "a").join(long.select(F.col("member").alias("b"), "key"), ["b", "key"])
+        .select("a", "b", F.expr("shiftleft(1L, at)").alias("met"))
+    )
+    counted = shared.union(met.filter(~enough)).groupBy("a", "b").agg(F.bit_or("met").alias("met")).filter(enough)
+    return reduce(DataFrame.union, [met.filter(enough).select("a", "b"), counted.select("a", "b"), *same])
+
+
+def _neighbourhoods(classes: DataFrame, collisions: int, short: int) -> DataFrame:
     """(node, component) for the classes that collide with another one often enough, over any path."""
     postings = classes.select("doc_id", F.posexplode("posted").alias("at", "value"))
     lists = stored(
@@ -92,26 +154,11 @@ def _neighbourhoods(classes: DataFrame, collisions: int, block: int) -> DataFram
     # What is gathered already counts as one member of a list.
     members = stored(
         shared.join(gathered, F.col("doc_id") == F.col("node"), "left")
-        .select("at", "value", F.coalesce("component", "doc_id").alias("member")).distinct()
-    )
-    parts = members.groupBy("at", "value").count().filter("count > 1").select(
-        "at", "value", F.ceil(F.col("count") / block).cast("int").alias("parts")
-    )
-    placed = stored(
-        members.join(parts, ["at", "value"])
-        .withColumn("part", F.pmod(F.xxhash64("member"), F.col("parts")).cast("int"))
-    )
-    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    left = placed.select("at", "value", F.col("member").alias("a"), F.col("part").alias("low"), others.alias("high"))
-    right = placed.select("at", "value", F.col("member").alias("b"), others.alias("low"), F.col("part").alias("high"))
-    # Members may share several lists of the same coordinates, which are one collision.
-    collided = (
-        left.join(right, ["at", "value", "low", "high"]).filter("a < b")
-        .groupBy("a", "b").agg(F.bit_count(F.bit_or(F.expr("shiftleft(1L, at)"))).alias("n"))
-        .filter(F.col("n") >= collisions)
+        .select(F.coalesce("component", "doc_id").alias("member"), "at", F.xxhash64("at", "value").alias("key")).distinct()
     )
     return components(
-        gathered.select(F.col("node").alias("a"), F.col("component").alias("b")).union(collided.select("a", "b"))
+        gathered.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        .union(_collisions(members, collisions, short))
     )
 
 
@@ -188,7 +235,7 @@ def _confirmed(docs: DataFrame, near: DataFrame, words: int, percent: int, block
 
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80,
-    collisions: int = 6, block: int = 1000,
+    collisions: int = 6, block: int = 1000, short: int = 16,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): every document with the smallest id it is linked to over any path.
 
@@ -202,7 +249,7 @@ def near_duplicates(
     classes = stored(
         filled.groupBy(*keys).agg(F.min(F.struct("doc_id", "posted")).alias("first")).select(*keys, "first.*")
     )
-    near = stored(_neighbourhoods(classes, collisions, block))
+    near = stored(_neighbourhoods(classes, collisions, short))
     joined = components(_confirmed(docs, near, shingle_words, percent, block))
     named = stored(
         classes.join(joined, F.col("doc_id") == F.col("node"), "left")
