@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import incremental
 from salesmart.sources.publish import committed_versions, publish_table, read_published
-from salesmart.sources.tables import discard
+from salesmart.sources.tables import discard, stored
 
 NAME_COLUMNS = ("FirstName", "MiddleInitial", "LastName", "Address")
 
@@ -80,8 +80,9 @@ def erase_customers(
     ``raw_customers`` is the published raw customer table, ``marts`` the folder
     of published marts. All sales lines stay, so no total changes, and marts
     built again from the raw tables don't hold the erased values. Running it
-    again changes nothing.
+    again changes nothing. The ids may be read from the same tables.
     """
+    customer_ids = stored(customer_ids)
     left = erase_published(spark, raw_customers, customer_ids, NAME_COLUMNS)
     left += erase_published(spark, f"{marts}/dim_customers", customer_ids, NAME_COLUMNS)
     revenue = ["NetRevenue", "GrossRevenue"]
