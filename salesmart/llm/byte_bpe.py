@@ -19,7 +19,7 @@ import heapq
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -144,13 +144,13 @@ class Encoder:
             yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, parts)), np.int32)
 
 
-# Made once in each Python worker, for all of its tasks.
-@cache
+# Made once in each Python worker, for all of its tasks; only the latest vocabulary stays.
+@lru_cache(maxsize=1)
 def _encoder(ranks: Broadcast) -> Encoder:
     return Encoder(ranks.value)
 
 
-@cache
+@lru_cache(maxsize=1)
 def _names(ranks: Broadcast) -> dict[int, bytes]:
     return {rank: name for name, rank in ranks.value.items()}
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections import defaultdict
-from functools import cache
+from functools import lru_cache
 
 import pandas as pd
 from pyspark import Broadcast
@@ -169,8 +169,8 @@ class PrefixCounter:
         return total, fits
 
 
-# Made once in each Python worker, for all of its tasks.
-@cache
+# Made once in each Python worker, for all of its tasks; only the latest model stays.
+@lru_cache(maxsize=1)
 def _counter(model: Broadcast) -> PrefixCounter:
     return PrefixCounter(model.value)
 
