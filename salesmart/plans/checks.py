@@ -37,9 +37,12 @@ def check_discount_range(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.discount_range_violations(models(spark, raw_dir)["stg_sales"])
 
 
-def data_quality_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The 46 declared checks, one report row each (report-only)."""
-    return quality.check_report(models(spark, raw_dir))
+def data_quality_suite(spark: SparkSession, raw_dir: str, report_only: bool = True) -> DataFrame:
+    """The 46 declared checks, one report row each; a failure raises unless ``report_only``."""
+    report = quality.check_report(models(spark, raw_dir))
+    if not report_only:
+        quality.enforce(report)
+    return report
 
 
 def quarantine_bad_sales(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:

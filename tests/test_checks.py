@@ -92,3 +92,8 @@ def test_suite_with_further_checks(spark, sf0001):
     assert len({(r.model, r.column_name, r.check_name) for r in report}) == len(report) == 53
     with pytest.raises(quality.DataQualityError):
         checks.declared_check_suite(spark, sf0001, report_only=False)
+
+
+def test_suite_fails_the_run_unless_report_only(spark, odd):
+    with pytest.raises(quality.DataQualityError):
+        checks.data_quality_suite(spark, odd, report_only=False)
