@@ -9,7 +9,8 @@ value of the item must always stand for the same value in the document and
 the other way round. Windows that contradict the others are left out, and the
 rest still count. A document leaks an item when windows that agree with each
 other cover at least ``least_words`` words of it in one alignment, or the
-whole item if it is shorter.
+whole item if it is shorter. Where values differ, a third of the covered words
+must be ordinary ones, since lists of numbers or names are all alike.
 
 Items go to the tasks in blocks of at most ``block_chars`` characters of text,
 so what is broadcast is bounded and a larger benchmark takes more passes over
@@ -152,7 +153,9 @@ class ItemBlock:
                 aligned = np.zeros_like(own_values)
                 aligned[slots] = values[slots + shift]
                 consistent = _agreeing_cover(starts, slots, own_values, aligned, need)
-            if consistent:
+            # With other values, a list of numbers or names looks like any other one.
+            told_apart = here == there or 3 * len(slots) <= 2 * covered.sum()
+            if consistent and told_apart:
                 out.add(item)
         return sorted(out)
 

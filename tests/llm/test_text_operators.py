@@ -132,3 +132,14 @@ def test_leaks_with_other_values_are_found_and_inconsistent_ones_are_not(spark):
         assert got[4] == got[5] == got[6] == got[8] == []
     empty = docs.select(decontaminate.leaked_items(F.col("text"), items.limit(0)).alias("x"))
     assert all(r.x == [] for r in empty.collect())
+
+
+# The lists of this test are made up.
+def test_lists_of_numbers_or_names_leak_only_word_for_word(spark):
+    numbers = " ".join(str(100 + i) for i in range(14))
+    names = " ".join(f"Bo{chr(97 + i)}" for i in range(14))
+    others = [" ".join(str(300 + i) for i in range(14)), " ".join(f"Ka{chr(97 + i)}" for i in range(14))]
+    items = spark.createDataFrame([(1, numbers), (2, names)], "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate([numbers, names, *others])), "doc_id long, text string")
+    found = docs.select("doc_id", decontaminate.leaked_items(F.col("text"), items).alias("x")).collect()
+    assert {r.doc_id: r.x for r in found} == {0: [1], 1: [2], 2: [], 3: []}
