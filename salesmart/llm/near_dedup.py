@@ -6,12 +6,13 @@ and a text without words has an empty set and no link. Two documents are
 linked when their sets' Jaccard similarity is at least ``percent`` / 100.
 
 1. Documents with equal sets are one class, stood for by its smallest id.
-2. Each class is posted under the values of its signature, two coordinates at
+2. Each class is posted under the values of its signature, three coordinates at
    a time: unrelated documents that share a common passage seldom agree on
-   both, while linked ones agree on about 20 of the 32 keys. Below 80 percent
+   all, while linked ones agree on about 16 of the 32 keys. Below 80 percent
    each coordinate is a key of its own.
-3. Classes that collide in ``collisions`` or more posting lists join the same
-   neighbourhood. Each class first meets the smallest and largest id of its
+3. Classes that collide in enough posting lists join the same neighbourhood:
+   in 3, which a linked pair misses about 6 times in 100 million, or in 6
+   single coordinates. Each class first meets the smallest and largest id of its
    lists, which gathers large groups of copies in few pairs. Then short lists
    are compared in full, and long ones are merged with each other until they
    are short, so no collision is left out and no list makes all its pairs.
@@ -35,7 +36,8 @@ from salesmart.llm.components import components
 from salesmart.llm.stored import stored
 from salesmart.llm.words import mix, windows, word_hashes
 
-COORDINATES = 64
+COORDINATES = 96
+_KEYS = 64  # a class's keys are told apart by the bits of one number
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -53,7 +55,7 @@ def signature(found: np.ndarray) -> np.ndarray:
 
 def _posted(found: np.ndarray, width: int) -> np.ndarray:
     """The keys of a set's posting lists, each made of ``width`` coordinates of its signature."""
-    return windows(signature(found).astype(np.uint64), width)[::width].view(np.int64)
+    return windows(signature(found).astype(np.uint64), width)[::width][:_KEYS].view(np.int64)
 
 
 def _features(docs: DataFrame, words: int, width: int) -> DataFrame:
@@ -201,12 +203,18 @@ def _linked(texts: list[str], sides: np.ndarray, words: int, percent: int) -> It
                 yield at, other
 
 
-def _confirmed(docs: DataFrame, near: DataFrame, words: int, percent: int, block: int) -> DataFrame:
-    """Links (a, b) between documents of the same neighbourhood, confirmed on full sets."""
-    sizes = stored(near.groupBy("component").agg(F.count("*").alias("size")))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    tasks = total // block + 1
-    parts = F.ceil(F.col("size") / block).cast("int")
+def _confirmed(
+    docs: DataFrame, near: DataFrame, words: int, percent: int, block: int, block_shingles: int
+) -> DataFrame:
+    """Links (a, b) between documents of the same neighbourhood, confirmed on full sets.
+
+    A task gets about two blocks, each of ``block`` documents or, if they are
+    long, of fewer that hold ``block_shingles`` shingles.
+    """
+    share = F.greatest(F.lit(1 / block), F.col("n_shingles") / block_shingles)
+    sizes = stored(near.groupBy("component").agg(F.sum(share).alias("size")))
+    tasks = int(sizes.agg(F.sum("size")).first()[0] or 0) + 1
+    parts = F.ceil(F.round("size", 6)).cast("int")
     placed = (
         near.join(sizes, "component")
         .withColumn("parts", parts)
@@ -235,7 +243,7 @@ def _confirmed(docs: DataFrame, near: DataFrame, words: int, percent: int, block
 
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80,
-    collisions: int = 6, block: int = 1000, short: int = 16,
+    block: int = 1000, block_shingles: int = 1_000_000, short: int = 16,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): every document with the smallest id it is linked to over any path.
 
@@ -243,14 +251,16 @@ def near_duplicates(
     repeats. Other columns of ``docs`` are not read.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = stored(_features(docs, shingle_words, 2 if percent >= 80 else 1))
+    width, collisions = (3, 3) if percent >= 80 else (1, 6)
+    found = stored(_features(docs, shingle_words, width))
     keys = ["n_shingles", "k1", "k2"]
     filled = found.filter("n_shingles > 0")
     classes = stored(
         filled.groupBy(*keys).agg(F.min(F.struct("doc_id", "posted")).alias("first")).select(*keys, "first.*")
     )
-    near = stored(_neighbourhoods(classes, collisions, short))
-    joined = components(_confirmed(docs, near, shingle_words, percent, block))
+    near = _neighbourhoods(classes, collisions, short)
+    near = stored(near.join(classes.select(F.col("doc_id").alias("node"), "n_shingles"), "node"))
+    joined = components(_confirmed(docs, near, shingle_words, percent, block, block_shingles))
     named = stored(
         classes.join(joined, F.col("doc_id") == F.col("node"), "left")
         .select(*keys, F.coalesce("component", "doc_id").alias("component_id"))
