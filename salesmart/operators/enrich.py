@@ -1,17 +1,17 @@
-"""Enrichment from small seed tables, by key or by half-open value band.
+"""Enrichment from seed tables, by key or by half-open value band.
 
-The seed of a band lookup is broadcast only after its row count has been
-checked against ``max_broadcast_rows``; a larger one becomes an equi-join on
-value buckets (each band is listed under every bucket it overlaps), so no
-non-equi join ever runs without a broadcast.
+A band is found by search, not by comparison with every band: the different
+values and the lower bounds of the bands are sorted together, and each value
+takes the last band that starts at or before it. This works alike for a few
+bands and for millions, and a frequent value is searched once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
+from salesmart.sources.tables import stored
 
 
 class RepeatedSeedKeyError(ValueError):
@@ -31,59 +31,39 @@ def seed_lookup(df: DataFrame, seed: DataFrame, on: str) -> DataFrame:
 
 
 def band_lookup(
-    df: DataFrame,
-    value_col: str,
-    seed: DataFrame,
-    label: str = "band",
-    low: str = "low",
-    high: str = "high",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    buckets: int = 4096,
+    df: DataFrame, value_col: str, seed: DataFrame, label: str = "band", low: str = "low", high: str = "high"
 ) -> DataFrame:
     """Add ``label`` from the seed band with ``low <= value < high`` (NULL ``high``: no upper bound).
 
     Bands must not overlap, so each row matches at most one and the row
     count is unchanged; a value in no band (or NULL) gets NULL.
     """
-    v = F.col(value_col)
     bands = seed.select(
-        F.col(label).alias("_band"), F.col(low).cast("double").alias("_lo"), F.col(high).cast("double").alias("_hi")
+        F.col(low).cast("double").alias("_at"),
+        F.struct(F.col(high).cast("double").alias("high"), F.col(label).alias("label")).alias("_band"),
+    ).filter("_at IS NOT NULL AND (_band.high IS NULL OR _at < _band.high)")
+    values = df.select(F.col(value_col).cast("double").alias("_at")).filter("_at IS NOT NULL").distinct()
+    bounds = values.withColumn("_band", F.lit(None).cast(bands.schema["_band"].dataType)).union(bands)
+    ranges = stored(bounds.repartitionByRange("_at").withColumn("_range", F.spark_partition_id()))
+    # The last band that starts at or before a value lies in its own range or in an earlier one.
+    # One row for each range is small enough for a single task.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranges.groupBy("_range").agg(F.max_by("_band", F.when(F.col("_band").isNotNull(), F.col("_at"))).alias("_last"))
+        .select("_range", F.last("_last", ignorenulls=True).over(before).alias("_carried"))
     )
-    small = bands.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    tagged = df.withColumn("_v", v.cast("double"))
-    if small:
-        cond = (F.col("_v") >= F.col("_lo")) & (F.col("_hi").isNull() | (F.col("_v") < F.col("_hi")))
-        joined = tagged.join(F.broadcast(bands), cond, "left")
-        return joined.select(*df.columns, F.col("_band").alias(label))
-
-    # Large seed: bucket the value range, list each band under the buckets it overlaps.
-    lo_hi = tagged.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi")).first()
-    vmin, vmax = lo_hi["lo"], lo_hi["hi"]
-    if vmin is None:
-        return df.withColumn(label, F.lit(None).cast("string"))
-    width = max((vmax - vmin) / buckets, 1e-12)
-
-    def bucket(c):
-        return F.floor((c - F.lit(vmin)) / F.lit(width)).cast("long")
-
-    top = buckets
-    first = F.greatest(bucket(F.col("_lo")), F.lit(0))
-    last = F.least(F.coalesce(bucket(F.col("_hi")), F.lit(top)), F.lit(top))
-    listed = bands.filter(first <= last).select(
-        "_band", "_lo", "_hi", F.explode(F.sequence(first, last)).alias("_b")
-    )
-    left = tagged.withColumn("_b", F.least(F.greatest(bucket(F.col("_v")), F.lit(0)), F.lit(top)))
-    cond = (
-        (left["_b"] == listed["_b"])
-        & (F.col("_v") >= F.col("_lo"))
-        & (F.col("_hi").isNull() | (F.col("_v") < F.col("_hi")))
+    up_to = Window.partitionBy("_range").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    banded = (
+        ranges.withColumn("_own", F.last("_band", ignorenulls=True).over(up_to)).filter("_band IS NULL")
+        .join(carried, "_range").select("_at", F.coalesce("_own", "_carried").alias("_found"))
+        .filter("_found.high IS NULL OR _at < _found.high").select("_at", F.col("_found.label").alias("_label"))
     )
-    joined = left.join(listed, cond, "left")
-    return joined.select(*df.columns, F.col("_band").alias(label))
+    joined = df.join(banded, F.col(value_col).cast("double") == F.col("_at"), "left")
+    return joined.select(*(df[c] for c in df.columns), F.col("_label").alias(label))
 
 
-def price_bands(stg_products: DataFrame, seed: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def price_bands(stg_products: DataFrame, seed: DataFrame) -> DataFrame:
     """Each staged product with the price band of its price; NULL for a NULL or negative price."""
     priced = stg_products.select("ProductID", "Price")
-    out = band_lookup(priced, "Price", seed, max_broadcast_rows=max_broadcast_rows)
+    out = band_lookup(priced, "Price", seed)
     return out.select("ProductID", "Price", F.when(F.col("Price") >= 0, F.col("band")).alias("band"))

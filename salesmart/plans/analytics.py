@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import approx, baskets, forecast, segmentation
+from salesmart.operators import active_customers, approx, baskets, forecast, segmentation
 from salesmart.plans.models import fact
-from salesmart.sources.tables import raw_tables
+from salesmart.sources.tables import new_work_dir, raw_tables
 
 
 def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -19,6 +19,12 @@ def approx_distinct_customers_monthly(spark: SparkSession, raw_dir: str) -> Data
     return approx.approx_distinct_customers_monthly(fact(spark, raw_dir))
 
 
+def active_customers_rolling(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct customers of each day and of the 28 and 365 days up to it, from stored daily summaries."""
+    summaries = active_customers.add_sales(fact(spark, raw_dir), new_work_dir(spark, "active_customers"))
+    return active_customers.active_customers(summaries)
+
+
 def approx_basket_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of basket value per month."""
     return approx.basket_value_quantiles(fact(spark, raw_dir))
