@@ -260,7 +260,8 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def _condition(chk: Check) -> Column:
+def failing(chk: Check) -> Column:
+    """The condition under which a row fails ``chk``, which must be a check of single rows."""
     if chk.kind == NOT_NULL:
         return F.col(chk.column).isNull()
     if chk.kind == NON_NEGATIVE:
@@ -285,7 +286,7 @@ def _model_counts(df: DataFrame, model: str, checks: Sequence[Check]) -> DataFra
     if uniq:
         key = uniq[0].column
         per_key = df.groupBy(key).agg(
-            F.count(F.lit(1)).alias("_n"), *[F.count_if(_condition(c)).alias(f"c{i}") for i, c in enumerate(rows)]
+            F.count(F.lit(1)).alias("_n"), *[F.count_if(failing(c)).alias(f"c{i}") for i, c in enumerate(rows)]
         )
         wide = per_key.agg(
             F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("u"),
@@ -293,7 +294,7 @@ def _model_counts(df: DataFrame, model: str, checks: Sequence[Check]) -> DataFra
         )
         counts[id(uniq[0])] = "u"
     else:
-        wide = df.agg(*[F.count_if(_condition(c)).alias(f"c{i}") for i, c in enumerate(rows)])
+        wide = df.agg(*[F.count_if(failing(c)).alias(f"c{i}") for i, c in enumerate(rows)])
     for i, c in enumerate(rows):
         counts[id(c)] = f"c{i}"
     stacked = F.explode(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import quality
+from salesmart.operators import check_history as monthly
 from salesmart.plans.models import models
 from salesmart.sources.tables import new_work_dir, raw_tables
 
@@ -45,6 +46,13 @@ def data_quality_suite(spark: SparkSession, raw_dir: str, report_only: bool = Tr
     return report
 
 
+def check_history(spark: SparkSession, raw_dir: str, store: str | None = None) -> DataFrame:
+    """The sales checks as they stood after each month's deliveries, from results stored month by month."""
+    store = store or new_work_dir(spark, "check_history")
+    monthly.add_deliveries(raw_tables(spark, raw_dir)["sales_records"], models(spark, raw_dir), store)
+    return monthly.check_history(spark, store)
+
+
 def quarantine_bad_sales(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split raw sales into a clean table and a quarantine table; return every row with its reasons."""
     raw = raw_tables(spark, raw_dir)
