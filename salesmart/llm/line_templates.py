@@ -7,16 +7,23 @@ least ``similarity`` of those after the leading ones, and has variable fields
 at the other positions. A line is boilerplate when it, or a template that it
 follows, stands in at least ``min_docs`` documents.
 
-Copies of a whole document are not boilerplate: a document whose words mostly
-stand in recurring lines keeps all of them. Lines with fewer than
-``min_words`` words besides fields are never dropped. Null texts stay null,
-and no document is removed. All of it is DataFrame expressions; counts per
-line and leaf are summed before they are shuffled.
+Copies of a whole document are not boilerplate. They are told apart by the
+other documents that hold a line: where at least ``min_docs`` and half of these
+have mainly text of their own, the line is boilerplate and goes everywhere,
+also from a short text under a long header. Otherwise it goes only from
+documents that have mainly text of their own. Documents with the same recurring
+lines and little else count once there. So whole copies keep what they share
+only with each other.
+
+Lines with fewer than ``min_words`` words besides fields are never dropped.
+Null texts stay null, documents without an id keep all their lines, and no
+document is removed. All of it is DataFrame expressions; counts per line and
+leaf are summed before they are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.stored import stored
@@ -51,7 +58,7 @@ def drop_recurring_lines(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # Lines of a document that are equal but for fields count once; the text of a line is read again only if
     # its leaf recurs, and only from the first document that has it.
-    placed = stored(lines_of(texts).select("id", "key", "leaf"))
+    placed = stored(lines_of(texts).select("id", "key", "leaf", F.length("line").alias("length")))
     different = stored(placed.groupBy("key", "leaf").agg(F.count("*").alias("n"), F.min("id").alias("id")))
     leaves = stored(
         different.groupBy("leaf").agg(F.sum("n").alias("total"), F.count("*").alias("lines"))
@@ -87,9 +94,29 @@ def drop_recurring_lines(
         different.filter(F.col("n") >= min_docs).select("key")
         .union(following.join(templates, "template").select("key")).distinct()
     )
+    # Documents that hold a recurring line, with whether such lines make up most of them.
+    sizes = texts.select("id", F.length("text").alias("size"))
+    held = placed.join(recurring, "key").select("id", "key", "length").join(sizes, "id")
+    document = Window.partitionBy("id")
+    own = F.sum("length").over(document) <= most * F.col("size")
+    held = stored(held.select(
+        "id", "key", own.cast("long").alias("own"),
+        F.when(own, F.xxhash64("id")).otherwise(F.bit_xor("key").over(document)).alias("content"),
+    ))
+    uses = stored(
+        held.select("key", "own", "content").distinct()
+        .groupBy("key").agg(F.count("*").alias("n"), F.sum("own").alias("own"))
+    )
+    shared = following.join(templates, "template").join(uses, "key").select("template", "key", "n", "own")
+    usual = (F.col("own") >= min_docs) & (F.col("own") * 2 >= F.col("n"))
+    frequent = shared.groupBy("template").agg(F.sum("n").alias("n"), F.sum("own").alias("own")).filter(usual)
+    boilerplate = (
+        uses.filter(usual).select("key").union(shared.join(frequent.select("template"), "template").select("key"))
+        .distinct().withColumn("sure", F.lit(True))
+    )
     found = (
-        placed.select("id", "key").join(recurring, "key")
-        .groupBy("id").agg(F.collect_set("key").alias("keys"))
+        held.join(boilerplate, "key", "left").groupBy("id")
+        .agg(F.collect_set("key").alias("keys"), F.collect_set(F.when(F.col("sure"), F.col("key"))).alias("sure"))
     )
     row = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id")).join(found, "id", "left")
     text = F.col("row")[text_col]
@@ -97,13 +124,17 @@ def drop_recurring_lines(
         "lines",
         F.when(F.col("keys").isNotNull(), F.zip_with(
             F.split(text, "\n", -1), _masked_lines(text),
-            lambda line, masked: F.struct(line.alias("line"), F.array_contains("keys", F.xxhash64(masked)).alias("gone")),
+            lambda line, masked: F.struct(line.alias("line"), F.xxhash64(masked).alias("key")),
         )),
     )
-    left = F.array_join(F.transform(F.filter("lines", lambda x: ~x["gone"]), lambda x: x["line"]), "\n")
-    marked = marked.withColumn("left", left)
-    boilerplate = F.length("left") >= (1 - most) * F.length(text)
-    new = F.when(F.col("lines").isNotNull() & boilerplate, F.col("left")).otherwise(text)
+
+    def without(keys: str) -> Column:
+        left = F.filter("lines", lambda x: ~F.array_contains(keys, x["key"]))
+        return F.array_join(F.transform(left, lambda x: x["line"]), "\n")
+
+    marked = marked.withColumn("left", without("keys"))
+    own = F.length("left") >= (1 - most) * F.length(text)
+    new = F.when(F.col("lines").isNull(), text).when(own, F.col("left")).otherwise(without("sure"))
     return marked.select(*(
         (new if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns
     ))
