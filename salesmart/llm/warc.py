@@ -14,10 +14,16 @@ not one belongs to the record before it and is put back, also across ranges.
 Of records with the same payload, that with the smallest page id is written in
 full, and the others as ``revisit`` records that refer to it and keep only the
 HTTP header. Null payloads are empty ones.
+
+Archives of other writers can be read too. Their records have no page id but
+keep their record id, URL and digest as written; what isn't HTTP has its whole
+block as payload. Hadoop doesn't split files named ``*.gz``, so each of those
+is read by one task.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 import zlib
@@ -40,17 +46,26 @@ def _record_id(page: int) -> str:
     return f"<urn:uuid:{uuid.UUID(int=page % (1 << 64))}>"
 
 
-def _page_id(record_id: str) -> int:
-    number = uuid.UUID(record_id.strip("<>")).int
+def _page_id(record_id: str | None) -> int | None:
+    """The page id in a record id of ``record``; None for that of another writer."""
+    try:
+        number = uuid.UUID((record_id or "").strip("<>")).int
+    except ValueError:
+        return None
+    if number >> 64:
+        return None
     return number - (1 << 64) if number >> 63 else number
 
 
-def record(page: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def record(
+    page: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str = "1970-01-01T00:00:00Z"
+) -> bytes:
     """One WARC record as gzip, ending with a zero byte."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": _record_id(page),
+        "WARC-Date": date,
         "WARC-Target-URI": None if url is None else quote(url, safe=_URL_CHARACTERS),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Content-Type": "application/http; msgtype=response",
@@ -68,12 +83,14 @@ def record(page: int, url: str | None, payload: bytes, digest: str, refers_to: i
 
 def write(
     pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
-    least_bytes: int = 100,
+    least_bytes: int = 100, written: dt.datetime | None = None,
 ) -> None:
     """Write a record for each page to new archives in ``path``; payloads under ``least_bytes`` are always kept.
 
-    Page ids must be integers without repeats.
+    Page ids must be integers without repeats. All records are dated
+    ``written``, a time with its zone (default: now).
     """
+    date = (written or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(
         F.col(id_col).cast("long").alias("page"), F.col(url_col).alias("url"),
         F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("payload"),
@@ -89,7 +106,7 @@ def write(
         for page, url, payload, digest, revisit, first_page in rows.itertuples(index=False):
             refers_to = int(first_page) if revisit else None
             # The writer adds the zero byte at the end as its separator.
-            out.append(record(page, url, bytes(payload), digest, refers_to)[:-1])
+            out.append(record(page, url, bytes(payload), digest, refers_to, date)[:-1])
         return pd.Series(out, dtype=object)
 
     revisit = F.coalesce(F.col("first") != F.col("page"), F.lit(False))
@@ -121,31 +138,45 @@ def _is_record(candidate: bytes) -> bool:
 def parse(content: bytes) -> dict:
     """The fields of one WARC record; a revisit has no payload."""
     head, _, block = content.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    sizes = [line.split(b":")[1] for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
-    full = fields["WARC-Type"] == "response"
-    refers_to, url = fields.get("WARC-Refers-To"), fields.get("WARC-Target-URI")
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    payload, sizes = block[: int(fields["content-length"])], []
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        sizes = [line.split(b":")[1] for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
+    full = fields["warc-type"] != "revisit"
+    page, url = _page_id(fields.get("warc-record-id")), fields.get("warc-target-uri")
+    digest = fields.get("warc-payload-digest")
     return {
-        "page_id": _page_id(fields["WARC-Record-ID"]),
-        "url": None if url is None else unquote(url),
+        "page_id": page,
+        "url": url if url is None or page is None else unquote(url),
         "payload": payload if full else None,
         "payload_bytes": len(payload) if full or not sizes else int(sizes[0]),
-        "payload_digest": hashlib.sha256(payload).hexdigest() if full else fields["WARC-Payload-Digest"][7:],
-        "record_type": fields["WARC-Type"],
-        "refers_to": None if refers_to is None else _page_id(refers_to),
+        "payload_digest": hashlib.sha256(payload).hexdigest() if full else digest and digest.removeprefix("sha256:"),
+        "record_type": fields["warc-type"],
+        "refers_to": _page_id(fields.get("warc-refers-to")),
+        "record_id": fields.get("warc-record-id"),
+        "date": fields.get("warc-date"),
     }
 
 
 _FIELDS = [
     ("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()),
     ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+    ("record_id", pa.string()), ("date", pa.string()),
 ]
 _PIECE = [("file", pa.string()), ("start", pa.int64()), ("place", pa.int64()), ("piece", pa.binary())]
 _SCHEMA = (
     "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, "
-    "refers_to long"
+    "refers_to long, record_id string, date string"
 )
+# Spark would unpack files named *.gz itself, and the reader would find no members in them.
+_AS_STORED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".gz",
+    # The same setting as the Hadoop client that comes with Spark names it.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+}
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -185,9 +216,10 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """(page_id, url, payload, payload_bytes, payload_digest, record_type, refers_to) of all records in ``path``."""
+    """All records in ``path``: page_id, url, payload and its size and digest, record_type, refers_to, record_id, date."""
     candidates = (
-        spark.read.option("lineSep", _MAGIC.decode("latin-1")).option("encoding", "ISO-8859-1").text(path)
+        spark.read.option("lineSep", _MAGIC.decode("latin-1")).option("encoding", "ISO-8859-1")
+        .options(**_AS_STORED).text(path)
         .select(F.col("value").cast("binary").alias("piece"), F.col("_metadata.file_path").alias("file"),
                 F.col("_metadata.file_block_start").alias("start"))
     )
@@ -210,7 +242,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
             if whole and content:
                 rows.append(parse(content))
                 held = b""
-        return pd.DataFrame(rows, columns=[name for name, _ in _FIELDS]).astype({"refers_to": "Int64"})
+        return pd.DataFrame(rows, columns=[name for name, _ in _FIELDS]).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     parts = candidates.mapInArrow(found, _SCHEMA + ", file string, start long, place long, piece binary")
     names = [name for name, _ in _FIELDS]
