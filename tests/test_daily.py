@@ -46,6 +46,10 @@ def test_daily_build_stops_before_marts_on_staging_failure(spark, odd):
     assert current_version(spark, f"{out}/fct_sales") is None
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_publish_by_month(spark, sf0001):
     out = _tmp()
     first = daily.publish_fact_by_month(spark, sf0001, out)
@@ -105,6 +109,12 @@ def test_each_day_leaves_the_fact_of_the_lines_so_far(spark, early_raw):
     assert incremental.current_fact(spark, store).count() == 0
 
 
+def test_merged_lines_are_shuffled_once(spark, early_raw):
+    raw = spark.read.parquet(f"{early_raw}/sales_records.parquet")
+    plan = _plan(incremental.lines_of_days(raw, incremental.arrival_days(raw)))
+    assert plan.count("Exchange") == 1
+
+
 def test_fact_as_of_a_day(spark, early_raw):
     before = daily.fact_as_of_day(spark, early_raw, dt.date(2000, 1, 1))
     assert before.count() == 0 and tuple(before.columns) == FACT_COLUMNS
