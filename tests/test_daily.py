@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators import deliveries, incremental, quality
-from salesmart.operators.marts import FACT_COLUMNS, fct_sales
+from salesmart.operators.marts import FACT_COLUMNS, fact_with_matches, fct_sales
 from salesmart.operators.staging import stg_sales
 from salesmart.plans import daily, daily_sql, models
 from salesmart.schemas import ENTITY_FOLDERS, RAW_TABLES
@@ -115,6 +115,22 @@ def test_merged_lines_are_shuffled_once(spark, early_raw):
     assert plan.count("Exchange") == 1
 
 
+def test_lines_moved_by_a_large_dimension_are_laid_out_again(spark, early_raw):
+    m = models.models(spark, early_raw)
+    dims = [m[n] for n in ("dim_customers", "dim_products", "dim_employees")]
+    called = []
+
+    def lay_out(lines):
+        called.append(lines.columns)
+        return lines.repartitionByRange(3, "SalesID")
+
+    small = fact_with_matches(m["stg_sales"], *dims, lay_out=lay_out)
+    assert not called
+    large = fact_with_matches(m["stg_sales"], *dims, max_broadcast_bytes=0, lay_out=lay_out)
+    assert len(called) == 1
+    assert_same_bag(rows_of_spark(large), rows_of_spark(small))
+
+
 def test_fact_as_of_a_day(spark, early_raw):
     before = daily.fact_as_of_day(spark, early_raw, dt.date(2000, 1, 1))
     assert before.count() == 0 and tuple(before.columns) == FACT_COLUMNS
