@@ -50,6 +50,15 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_publishing_by_month_shuffles_sales_lines_before_the_joins(spark, sf0001, monkeypatch):
+    written = []
+    publish = daily.publish_table
+    monkeypatch.setattr(daily, "publish_table", lambda df, *rest, **more: written.append(df) or publish(df, *rest, **more))
+    daily.publish_fact_by_month(spark, sf0001, _tmp())
+    above, below = _plan(written[0]).split("Exchange rangepartitioning")
+    assert above.count("BroadcastHashJoin") >= 3 and "Join" not in below.split("BroadcastExchange")[0]
+
+
 def test_publish_by_month(spark, sf0001):
     out = _tmp()
     first = daily.publish_fact_by_month(spark, sf0001, out)
