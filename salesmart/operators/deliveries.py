@@ -119,9 +119,18 @@ def dimension_key_conflicts(raw: Mapping[str, DataFrame], tables: Sequence[str])
 
 
 def conflicting_deliveries(df: DataFrame, key: str = "SalesID", file_col: str = "LandingFile") -> DataFrame:
-    """(key, file) pairs holding two or more different rows."""
+    """(key, file) pairs holding two or more different rows.
+
+    Few pairs hold more than one row. They are found by a count first, so
+    that whole rows are compared, and shuffled, only for them.
+    """
+    repeated = stored(
+        df.groupBy(F.col(key).alias("_key"), F.col(file_col).alias("_file")).count().filter("count > 1").drop("count")
+    )
+    same = df[key].eqNullSafe(repeated["_key"]) & df[file_col].eqNullSafe(repeated["_file"])
     return (
-        df.groupBy(key, file_col)
+        df.join(repeated, same, "left_semi")
+        .groupBy(key, file_col)
         .agg(F.count_distinct(F.struct(*df.columns)).alias("_versions"))
         .filter(F.col("_versions") > 1)
     )
@@ -158,14 +167,19 @@ def upsert_by_key(current: DataFrame, changes: DataFrame, key: str = "SalesID",
     """Rows of ``current`` whose key is not in ``changes``, plus every row of ``changes`` (NULL-safe keys).
 
     With ``check``, a key found twice in ``changes`` fails the job, since it
-    would be ambiguous which row replaces the current one.
+    would be ambiguous which row replaces the current one. ``changes`` is
+    stored first, since it is read several times.
     """
+    changes = stored(changes)
     if check:
         dup = changes.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).limit(1).collect()
         if dup:
             raise DuplicateChangeKeyError(f"{key} {dup[0][key]} appears more than once in the changes")
     change_keys = changes.select(F.col(key).alias("_change_key"))
-    kept = current.join(change_keys, current[key].eqNullSafe(change_keys["_change_key"]), "left_anti")
+    # A plain equality lets rows that are already grouped by the key stay where they are; it keeps NULL keys.
+    kept = current.join(change_keys, current[key] == change_keys["_change_key"], "left_anti")
+    if not changes.filter(F.col(key).isNull()).isEmpty():
+        kept = kept.filter(F.col(key).isNotNull())
     return kept.unionByName(changes)
 
 

@@ -30,6 +30,23 @@ def test_upsert_matches_sql(spark, sf0001):
     assert_matches_sql(jobs.upsert_sales_by_key(spark, sf0001), sf0001, q.UPSERT_SALES_BY_KEY_SQL)
 
 
+def test_upsert_leaves_the_latest_lines_where_they_are(spark, sf0001):
+    before, after = deliveries.split_by_arrival(spark.read.parquet(f"{sf0001}/sales_records.parquet"), dt.date(2025, 1, 1))
+    current, changes = (deliveries.latest_versions(df, check=False) for df in (before, after))
+    plan = deliveries.upsert_by_key(current, changes)._jdf.queryExecution().executedPlan().toString()
+    assert "coalesce(SalesID" not in plan
+
+
+def test_upsert_replaces_the_null_key_only_if_it_changed(spark):
+    current = spark.createDataFrame([(None, "old"), (1, "old"), (2, "old")], "SalesID long, v string")
+    for changes, want in (
+        ([(1, "new")], {(None, "old"), (1, "new"), (2, "old")}),
+        ([(None, "new")], {(None, "new"), (1, "old"), (2, "old")}),
+    ):
+        got = deliveries.upsert_by_key(current, spark.createDataFrame(changes, current.schema))
+        assert {tuple(r) for r in got.collect()} == want
+
+
 def test_upsert_rejects_conflicting_rows_in_one_file(spark, odd):
     with pytest.raises(deliveries.ConflictingDeliveryError):
         jobs.upsert_sales_by_key(spark, odd)
