@@ -24,16 +24,22 @@ def basket_items(sales: DataFrame, basket: str = "TransactionNumber", item: str
     )
 
 
-def pair_affinity(sales: DataFrame, min_count: int = 5, slice_size: int = 256) -> DataFrame:
+def pair_affinity(
+    sales: DataFrame, min_count: int = 5, slice_size: int = 256, items_per_task: int = 250_000
+) -> DataFrame:
     """Pairs a < b with ``pair_baskets >= min_count``, with support, both confidences and lift.
 
     Pairs are formed by joining each basket's items with themselves on
     (basket, slice). A basket with m items is cut into ceil(m / slice_size)
     slices by item hash on the left side and replicated once per slice on
     the right, so its m^2 / 2 pair checks are spread over that many join keys.
+    A task holds the counts of all pairs that it forms, so the number of tasks
+    grows with the items: each gets about ``items_per_task`` of them.
     """
     items = basket_items(sales)
-    n_baskets = items.select("basket").distinct().count()
+    total = items.groupBy("basket").count().agg(F.count("*").alias("baskets"), F.sum("count").alias("items")).first()
+    n_baskets = total["baskets"]
+    tasks = max(sales.sparkSession.sparkContext.defaultParallelism, (total["items"] or 0) // items_per_task + 1)
     item_counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("n_item"))
     frequent = stored(item_counts.filter(F.col("n_item") >= min_count))
     kept = items.join(frequent.select("item"), "item")
@@ -48,7 +54,8 @@ def pair_affinity(sales: DataFrame, min_count: int = 5, slice_size: int = 256) -
         "basket", F.col("item").alias("b"), F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_s")
     )
     pairs = (
-        left.join(right, ["basket", "_s"])
+        left.repartition(tasks, "basket", "_s")
+        .join(right.repartition(tasks, "basket", "_s"), ["basket", "_s"])
         .filter(F.col("a") < F.col("b"))
         .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("pair_baskets"))

@@ -60,6 +60,12 @@ def test_pair_affinity_matches_sql(spark, odd):
     assert_matches_sql(analytics.product_pair_affinity(spark, odd), odd, baskets_sql.PRODUCT_PAIR_AFFINITY_SQL)
 
 
+def test_pair_affinity_uses_more_tasks_for_more_items(spark):
+    df = spark.range(3000).selectExpr("cast(id % 1000 AS string) AS TransactionNumber", "id % 7 AS ProductID")
+    plan = baskets.pair_affinity(df, 1, items_per_task=30)._jdf.queryExecution().executedPlan().toString()
+    assert ", 101), REPARTITION_BY_NUM" in plan
+
+
 def test_pair_affinity_slices_large_baskets(spark):
     rows = [("big", i) for i in range(40)] + [("b2", i) for i in range(0, 40, 2)] + [("b3", 1), ("b3", 3)]
     df = spark.createDataFrame(rows, "TransactionNumber string, ProductID bigint")
