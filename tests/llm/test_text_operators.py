@@ -2,6 +2,7 @@
 
 import base64
 import os
+import pickle
 import random
 
 import numpy as np
@@ -57,6 +58,26 @@ def test_byte_bpe_equals_the_library_and_round_trips(spark, ranks):
         assert bytes(row.back) == text.encode()
 
 
+def test_decoding_does_not_encode_again(spark, ranks, capsys):
+    df = spark.createDataFrame([("a text",)], "text string")
+    ids = df.select(byte_bpe.encode(F.col("text"), spark, ranks).alias("ids"))
+    ids.select("ids", byte_bpe.decode(F.col("ids"), spark, ranks).alias("back")).explain()
+    evaluated = [line for line in capsys.readouterr().out.splitlines() if "ArrowEvalPython" in line]
+    assert [line.count("ids(text") for line in evaluated] == [0, 1]
+
+
+def test_byte_bpe_keeps_nothing_of_the_texts_it_has_encoded(ranks):
+    encoder = byte_bpe.Encoder(ranks)
+    before = len(pickle.dumps(encoder))
+    library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    # Made-up words, each met once; several blocks of them, with parts on both sides of the limit for long ones.
+    rng = random.Random(7)
+    texts = [" ".join("".join(rng.choices("abehinrst", k=rng.randint(1, 90))) for _ in range(9000)) for _ in range(6)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == library.encode_ordinary(text)
+    assert len(pickle.dumps(encoder)) == before
+
+
 def test_vocabulary_lines_are_parsed():
     lines = [base64.b64encode(b"ab") + b" 7\n", b"\n"]
     assert byte_bpe.parse_ranks(lines) == {b"ab": 7}
