@@ -9,6 +9,7 @@ columns. ``run`` applies them to ``documents.parquet``.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +47,10 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their token ids and the text that these decode to."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as lines:
         ranks = byte_bpe.parse_ranks(lines)
-    encoded = docs.withColumn("token_ids", byte_bpe.encode(F.col("text"), spark, ranks))
-    return encoded.withColumn("decoded_text", byte_bpe.decode(F.col("token_ids"), spark, ranks).cast("string"))
+    encoded = docs.withColumn("_tokens", byte_bpe.encode_and_decode(F.col("text"), spark, ranks))
+    return encoded.select(
+        *docs.columns, F.col("_tokens.ids").alias("token_ids"), F.col("_tokens.decoded").cast("string").alias("decoded_text")
+    )
 
 
 STAGES = [
@@ -59,12 +62,28 @@ STAGES = [
 ]
 
 
+@contextmanager
+def few_documents_at_once(spark: SparkSession, count: int = 1000):
+    """What is run inside sends at most ``count`` rows to a Python worker at once.
+
+    A task holds such a batch several times, in the JVM and in Python, and documents are long.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(count, int(before)) if int(before) > 0 else count)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir`` and return the last one's result."""
     docs = source(spark, sf_dir, "documents")
     root = new_work_dir(spark, "corpus")
-    for name, stage in STAGES:
-        path = f"{root}/{name}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with few_documents_at_once(spark):
+        for name, stage in STAGES:
+            path = f"{root}/{name}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs

@@ -66,6 +66,18 @@ def test_decoding_does_not_encode_again(spark, ranks, capsys):
     assert [line.count("ids(text") for line in evaluated] == [0, 1]
 
 
+def test_encoding_and_decoding_take_one_python_function(spark, ranks, capsys):
+    texts = ODD_TEXTS + made_up_texts(50)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    both = df.select("doc_id", byte_bpe.encode_and_decode(F.col("text"), spark, ranks).alias("t"))
+    both = both.select("doc_id", "t.ids", "t.decoded")
+    both.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    apart = dict(df.select("doc_id", byte_bpe.encode(F.col("text"), spark, ranks)).collect())
+    for row in both.collect():
+        assert row.ids == apart[row.doc_id] and bytes(row.decoded) == (texts[row.doc_id] or "").encode()
+
+
 def test_byte_bpe_keeps_nothing_of_the_texts_it_has_encoded(ranks):
     encoder = byte_bpe.Encoder(ranks)
     before = len(pickle.dumps(encoder))
