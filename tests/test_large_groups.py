@@ -33,3 +33,11 @@ def test_checks_of_a_large_model(lines, capsys):
     assert found == {(r.column_name, r.check_name): r.failures for r in small.collect()}
     assert found["SalesID", "unique"] == 199 and found["SalesID", "not_null"] == 1
     assert found["Quantity", "not_null"] == 286
+
+
+def test_an_added_unique_check_of_a_large_model(lines, capsys):
+    added = quality.Check("stg_sales", "TransactionNumber", quality.UNIQUE)
+    counts = quality._model_counts(lines, "stg_sales", [added], 5_000_000)
+    counts.explain()
+    assert ", 11), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert counts.first().failures == 50
