@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.operators import quality
+from salesmart.operators import quality, reports
 from salesmart.sources.tables import by_key
 
 
@@ -41,3 +41,17 @@ def test_an_added_unique_check_of_a_large_model(lines, capsys):
     counts.explain()
     assert ", 11), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert counts.first().failures == 50
+
+
+@pytest.mark.parametrize("report, columns", [
+    (reports.special_groups, ("Resistant", "IsAllergic")), (reports.market_geography, ("MarketCountry", "MarketCity")),
+])
+def test_customers_of_a_large_fact(spark, capsys, report, columns):
+    first, second = ((F.col("id") % n).cast("string").alias(c) for n, c in zip((3, 4), columns))
+    fact = spark.range(2000).select(
+        first, second, (F.col("id") % 90).alias("CustomerID"), F.lit(1).cast("decimal(35,6)").alias("NetRevenue")
+    )
+    large = report(fact, 5_000_000)
+    large.explain()
+    assert ", 11), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted(map(str, large.collect())) == sorted(map(str, report(fact).collect()))
