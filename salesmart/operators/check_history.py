@@ -23,7 +23,7 @@ from salesmart.operators.incremental import arrival_days
 from salesmart.operators.marts import fact_with_matches
 from salesmart.operators.quality import UNIQUE, Check, declared_checks, failing
 from salesmart.operators.staging import stg_sales
-from salesmart.sources.tables import made_here, stored
+from salesmart.sources.tables import by_key, made_here, stored
 
 _KEY = "SalesID"
 _CHECKS = {model: [c for c in declared_checks() if c.model == model] for model in ("stg_sales", "fct_sales")}
@@ -33,11 +33,12 @@ def _name(check: Check) -> str:
     return f"{check.kind}_{check.column}"
 
 
-def _counts_by_key(rows: DataFrame, model: str) -> DataFrame:
-    """Per SalesID, the lines of ``model`` and how many of them fail each check of single rows."""
+def _counts_by_key(rows: DataFrame, model: str, n: int) -> DataFrame:
+    """Per SalesID, the lines of ``model``, about ``n`` in all, and how many of them fail each check of single rows."""
     checks = [c for c in _CHECKS[model] if c.kind != UNIQUE]
-    counts = rows.groupBy(_KEY).agg(
-        F.count("*").alias("lines"), *(F.count_if(failing(c)).alias(_name(c)) for c in checks)
+    failed = rows.select(_KEY, *(failing(c).alias(_name(c)) for c in checks))
+    counts = by_key(failed, _KEY, n).groupBy(_KEY).agg(
+        F.count("*").alias("lines"), *(F.count_if(_name(c)).alias(_name(c)) for c in checks)
     )
     return counts.select(F.lit(model).alias("model"), "*")
 
@@ -60,8 +61,9 @@ def add_deliveries(raw_sales: DataFrame, dimensions: Mapping[str, DataFrame], st
         arrived = F.col("LandingFile").between(min(files[month]), max(files[month])) & (
             F.trunc(arrival_date("LandingFile"), "month") == F.lit(month)
         )
-        counts = _counts_by_key(staged.filter(arrived), "stg_sales").unionByName(
-            _counts_by_key(fact.filter(arrived), "fct_sales"), allowMissingColumns=True
+        n = raw_sales.filter(arrived).count()
+        counts = _counts_by_key(staged.filter(arrived), "stg_sales", n).unionByName(
+            _counts_by_key(fact.filter(arrived), "fct_sales", n), allowMissingColumns=True
         )
         path = made_here(f"{store.rstrip('/')}/counts/{month}-{uuid.uuid4().hex[:12]}")
         counts.select(F.lit(month).alias("arrival_month"), "*").write.parquet(path)
@@ -76,6 +78,7 @@ def check_history(spark: SparkSession, store: str) -> DataFrame:
     log = spark.read.parquet(f"{store.rstrip('/')}/log")
     paths = [r.path for r in log.groupBy("arrival_month").agg(F.max_by("path", "added").alias("path")).collect()]
     counts = spark.read.parquet(*paths)
+    counts = by_key(counts, _KEY, counts.count())
     # A SalesID counts once as repeated, in the month that brings its second line.
     so_far = F.sum("lines").over(Window.partitionBy("model", _KEY).orderBy("arrival_month"))
     repeated = F.col(_KEY).isNotNull() & (F.col("so_far") > 1) & (F.col("so_far") - F.col("lines") <= 1)

@@ -1,12 +1,13 @@
 """Check results stored month by month, against the whole suite over all sales that had arrived."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators import quality
 from salesmart.operators.check_history import add_deliveries, check_history
 from salesmart.operators.deliveries import arrival_date
 from salesmart.operators.marts import build_models
-from salesmart.sources.tables import new_work_dir, raw_tables, stored
+from salesmart.sources.tables import by_key, new_work_dir, raw_tables, stored
 
 
 def test_each_month_equals_the_whole_suite(spark, odd):
@@ -34,8 +35,16 @@ def test_each_month_equals_the_whole_suite(spark, odd):
     assert any(r.failures for r in got if r.check_name == "unique")
 
 
-def test_repeated_sales_ids(spark):
+@pytest.mark.parametrize("rows_in_task", [500_000, 2])
+def test_repeated_sales_ids(spark, monkeypatch, rows_in_task):
     """7 comes again in the next month, 8 three times at once, 9 once; a line without SalesID is no repetition."""
+    tasks = []
+
+    def dealt(rows, key, n):
+        tasks.append(n // rows_in_task + 1)
+        return by_key(rows, key, n, rows_in_task)
+
+    monkeypatch.setattr("salesmart.operators.check_history.by_key", dealt)
     lines = [(7, "2024/01/05"), (8, "2024/01/05"), (8, "2024/01/06"), (8, "2024/01/06"), (None, "2024/01/07"),
              (None, "2024/02/01"), (7, "2024/02/01"), (7, "2024/03/01"), (9, "2024/03/01")]
     schema = spark.createDataFrame([], "SalesID int, SalesPersonID int, CustomerID int, ProductID int, Quantity int, "
@@ -58,3 +67,5 @@ def test_repeated_sales_ids(spark):
     found = {(r.check_name, r.arrival_month.month): r.failures for r in rows}
     assert [found["unique", m] for m in (1, 2, 3)] == [1, 2, 2]
     assert [found["not_null", m] for m in (1, 2, 3)] == [1, 2, 2]
+    # Each month's lines in both models, then the stored counts of all months.
+    assert tasks == [n // rows_in_task + 1 for n in (5, 5, 2, 2, 2, 2, 14)]
