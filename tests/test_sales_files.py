@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from salesmart.operators import sales_files
 from salesmart.schemas import SALES
@@ -73,6 +74,24 @@ def test_large_files_stay_and_a_killed_merge_changes_nothing(spark, monkeypatch)
     assert len(_in_use(spark, store)) == 1 and _rows(sales_files.read_sales(spark, store)) == _rows(sales)
 
 
+def test_files_are_written_without_sorting_their_rows(spark, monkeypatch):
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(name), DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        if "/data/" in path:
+            seen.append(int(spark.conf.get(name)))
+        write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    store = new_work_dir(spark, "sales-files-test")
+    sales = _sales(spark, _days(20, 20))
+    sales_files.append_sales(sales, store)
+    sales_files.merge_small_files(spark, store)
+    assert len(seen) == 2 and min(seen) > 0 and spark.conf.get(name) == before
+    assert _rows(sales_files.read_sales(spark, store)) == _rows(sales)
+
+
 def test_empty_table(spark):
     store = new_work_dir(spark, "sales-files-test")
     sales_files.append_sales(spark.createDataFrame([], SALES), store)
